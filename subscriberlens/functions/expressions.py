@@ -87,7 +87,7 @@ def percent_label(c: str | Column) -> Column:
 
     45.0 gives ``45%`` and 33.3 gives ``33.3%``.
     """
-    return F.concat(F.format_number(_col(c), "0.#"), F.lit("%"))
+    return F.concat(F.call_function("format_number", _col(c), F.lit("0.#")), F.lit("%"))
 
 
 def round_half_even(c: str | Column, digits: int = 0) -> Column:
