@@ -71,10 +71,13 @@ def is_missing(c: str | Column, blank: bool = True) -> Column:
     return c.isNull() | (c == "") if blank else c.isNull()
 
 
+WHITESPACE = " \t\n\r\f\v"
+
+
 def is_blank_trimmed(c: str | Column) -> Column:
     """True for NULL or text that is empty after trimming white space."""
     c = _col(c)
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | (F.trim(c, F.lit(WHITESPACE)) == "")
 
 
 def in_list_or_false(c: str | Column, values) -> Column:

@@ -57,10 +57,11 @@ def global_positions(df: DataFrame, order_col: str, name: str = "position", null
     cells = cells.select("_rng", order_col, "_salt",
                          (F.col("_range_off") + F.col("_off_in_range")).alias("_first"), "_rows")
 
-    cond = ((tagged["_rng"] == cells["_rng"]) & tagged[order_col].eqNullSafe(cells[order_col])
-            & (tagged["_salt"] == cells["_salt"]))
-    joined = tagged.join(cells, cond, "inner").select(
-        *[tagged[c] for c in tagged.columns], cells["_first"], cells["_rows"])
+    t, c = tagged.alias("_t"), cells.alias("_c")
+    cond = ((F.col("_t._rng") == F.col("_c._rng")) & F.col(f"_t.{order_col}").eqNullSafe(F.col(f"_c.{order_col}"))
+            & (F.col("_t._salt") == F.col("_c._salt")))
+    joined = t.join(c, cond, "inner").select(
+        *[F.col(f"_t.{col}") for col in tagged.columns], F.col("_c._first"), F.col("_c._rows"))
     inside = Window.partitionBy("_rng", order_col, "_salt").orderBy(
         F.xxhash64(*[F.col(c) for c in df.columns], F.lit(7)))
     out = joined.withColumn(name, F.col("_first") + F.row_number().over(inside))

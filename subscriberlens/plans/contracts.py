@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import lower_median, round_half_up
 from ..operators.ordering import global_ntile
+from ..session import job_folder
+from ..sources.sinks import materialize
 from ..sources.tables import scan_table
 
 AGENCY_CATEGORY = "Agency"
@@ -239,10 +241,16 @@ def run_concurrent_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return concurrent_contracts(base, contract_sequence(subs, base))
 
 
+def _benchmark_path(spark: SparkSession, tables_dir: str, table: str) -> str:
+    return f"{job_folder(spark, tables_dir, 'b2b_benchmark')}/{table}"
+
+
 def run_first_contract_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the benchmark sample and stores it for the engagement steps."""
     subs, metrics = _subs(spark, tables_dir)
-    return build_cohort(subs, metrics, scan_table(spark, tables_dir, "subscription_users"),
-                        scan_table(spark, tables_dir, "users"))
+    cohort = build_cohort(subs, metrics, scan_table(spark, tables_dir, "subscription_users"),
+                          scan_table(spark, tables_dir, "users"))
+    return materialize(cohort, _benchmark_path(spark, tables_dir, "benchmark_sample"))
 
 
 def _days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,7 +259,9 @@ def _days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_contract_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return contract_engagement(_days(spark, tables_dir))
+    """Per-contract engagement with sketch medians, stored as the contract engagement table."""
+    return materialize(contract_engagement(_days(spark, tables_dir)),
+                       _benchmark_path(spark, tables_dir, "contract_engagement"))
 
 
 def run_contract_engagement_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +273,9 @@ def run_engagement_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_daily_engagement_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_engagement_curve(_days(spark, tables_dir))
+    """Daily engagement curve with sketch medians, stored as the daily engagement table."""
+    return materialize(daily_engagement_curve(_days(spark, tables_dir)),
+                       _benchmark_path(spark, tables_dir, "daily_engagement_curve"))
 
 
 def run_daily_engagement_curve_exact(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,3 +68,15 @@ def shared_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A location under the shared root, e.g. ``output_path(spark, "jobs", "x")``."""
     return os.path.join(shared_root(spark), "subscriberlens", *parts)
+
+
+def source_tag(path: str) -> str:
+    """A short stable tag of a source folder, so outputs of different sources never mix."""
+    import hashlib
+
+    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+
+
+def job_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Where ``job`` writes its tables for the source folder ``tables_dir``."""
+    return output_path(spark, "jobs", source_tag(tables_dir), job)
