@@ -41,6 +41,17 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Co
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def null_safe_semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Semi (or anti) join on ``keys`` in which NULL matches NULL.
+
+    The right keys are renamed first, so both sides may come from the same
+    source table.
+    """
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
+    return left.join(r, cond, how)
+
+
 def guarded_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], guard: Column | None = None) -> DataFrame:
     """Left join whose ``ON`` clause carries extra predicates.
 
