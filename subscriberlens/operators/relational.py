@@ -52,6 +52,13 @@ def null_safe_semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(r, cond, how)
 
 
+def join_back(df: DataFrame, summary: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Attaches ``cols`` of a per-group ``summary`` to every row of ``df`` (NULL keys match NULL)."""
+    r = summary.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *cols)
+    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
+    return df.join(r, cond, "inner").select(*[df[c] for c in df.columns], *[r[c] for c in cols])
+
+
 def guarded_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], guard: Column | None = None) -> DataFrame:
     """Left join whose ``ON`` clause carries extra predicates.
 
@@ -164,9 +171,7 @@ def attach_group_count_distinct(df: DataFrame, by: Sequence[str], col: str, name
 
     counter = count_distinct_with_null(col) if count_null else F.count_distinct(col)
     counts = df.groupBy(*by).agg(counter.alias(name))
-    cond = null_safe_keys(df, counts, by)
-    joined = df.join(counts, cond, "inner")
-    return joined.select(*[df[c] for c in df.columns], counts[name])
+    return join_back(df, counts, by, [name])
 
 
 def share_of_total(df: DataFrame, col: str, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -174,8 +179,7 @@ def share_of_total(df: DataFrame, col: str, name: str, by: Sequence[str] = ()) -
     by = list(by)
     if by:
         totals = df.groupBy(*by).agg(F.sum(col).alias("_total"))
-        out = df.join(totals, null_safe_keys(df, totals, by), "inner").select(
-            *[df[c] for c in df.columns], totals["_total"])
+        out = join_back(df, totals, by, ["_total"])
     else:
         totals = df.agg(F.sum(col).alias("_total")).withColumn("_one", F.lit(1))
         out = df.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one").drop("_one")

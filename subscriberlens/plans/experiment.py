@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import (count_distinct_with_null, if_else_strict, recode,
                                      round_half_even, safe_ratio)
 from ..functions.stats import welch_t_test
-from ..operators.relational import null_safe_keys
+from ..operators.relational import null_safe_semi_join
 from ..sources.tables import date_in_range, scan_partition_range, scan_table
 
 TRIAL_CAMPAIGN = "EXP-512: Trial roll-on test"
@@ -117,7 +117,7 @@ def drop_contaminated(df: DataFrame, unit: str = "visitor_id", variant: str = "v
     keys = [*scope, unit]
     single = (df.groupBy(*keys).agg(count_distinct_with_null(variant).alias("_variants"))
               .filter(F.col("_variants") == 1).select(*keys))
-    return df.join(single, null_safe_keys(df, single, keys), "left_semi")
+    return null_safe_semi_join(df, single, keys)
 
 
 def clean_views(exposed: DataFrame, conversions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -137,7 +137,7 @@ def clean_views(exposed: DataFrame, conversions: DataFrame, scope: Sequence[str]
     keys = [*scope, "visitor_id"]
     single = (surviving.groupBy(*keys).agg(count_distinct_with_null("variant").alias("_variants"))
               .filter(F.col("_variants") == 1).select(*keys))
-    kept = exposed.join(single, null_safe_keys(exposed, single, keys), "left_semi")
+    kept = null_safe_semi_join(exposed, single, keys)
     return attribute_conversions(kept, conversions)
 
 
