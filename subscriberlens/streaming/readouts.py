@@ -12,7 +12,7 @@ from ..operators.relational import null_safe_semi_join
 from ..plans import experiment as X
 from ..plans import paywall as P
 from ..plans import recognition as G
-from ..sources.schemas import CONVERSIONS, EXPOSURES, PAGEVIEWS, SITE_MESSAGES
+from ..sources.schemas import CONVERSIONS, PAGEVIEWS, SITE_MESSAGES
 from ..sources.sinks import key_bucket, read_if_exists, write_table
 from ..sources.tables import date_in_range
 from .incremental import SOURCE, accumulate, accumulated, landing_stream, replace_rows, run_until_caught_up, \
@@ -21,6 +21,12 @@ from .incremental import SOURCE, accumulate, accumulated, landing_stream, replac
 DAY_KEYS = ["view_day"]
 
 
+def _week(day_col: str) -> F.Column:
+    """The week holding a day: accumulated rows are partitioned by week, so a batch that touches a
+    few days reads only their weeks without writing one folder per day."""
+    return F.date_trunc("week", F.col(day_col)).cast("date")
+
+
 def _paths(state_dir: str) -> dict[str, str]:
     return {n: os.path.join(state_dir, n) for n in ("checkpoint", "views", "decisions", "orders", "messages", "result")}
 
@@ -48,17 +54,18 @@ def daily_pageview_stream(spark: SparkSession, landing_dir: str, state_dir: str,
     """Keeps per-day view, visitor and logged-in user counts current from arriving page views.
 
     Replayed copies are dropped by event id; rows of any lateness count on
-    their view day. Accumulated views are partitioned by view day, so a batch
-    recounts only the days it touched.
+    their view day. Accumulated views are partitioned by week, so a batch
+    reads and recounts only the days it touched.
     """
     p = _paths(state_dir)
     cols = ["view_day", "event_id", "visitor_id", "user_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*cols).dropDuplicates(["event_id"])
-        accumulate(rows, p["views"], batch_id, partition_by=["view_day"])
-        days = rows.select("view_day").distinct()
-        seen = accumulated(spark, p["views"], rows).join(days, "view_day", "left_semi")
+        rows = batch.select(*cols).dropDuplicates(["event_id"]).withColumn("view_week", _week("view_day"))
+        accumulate(rows, p["views"], batch_id, partition_by=["view_week"])
+        touched = rows.select("view_week", "view_day").distinct()
+        seen = accumulated(spark, p["views"], rows).join(touched, ["view_week", "view_day"], "left_semi")
+        days = touched.select("view_day")
         replace_rows(spark, p["result"], daily_pageview_counts(seen), DAY_KEYS, days)
 
     run_until_caught_up(landing_stream(spark, landing_dir, "pageviews", max_files), p["checkpoint"], handle)
@@ -81,16 +88,18 @@ def paywall_daily_conversion_stream(spark: SparkSession, landing_dir: str, state
     ocols = ["conversion_visit_id", "user_id", "order_ts", "is_b2c"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        views = _rows(batch, "pageviews", vcols).filter(
-            date_in_range("view_ts", start, end) & (F.col("barrier") == barrier)).withColumn("day", F.to_date("view_ts"))
+        views = (_rows(batch, "pageviews", vcols)
+                 .filter(date_in_range("view_ts", start, end) & (F.col("barrier") == barrier))
+                 .withColumn("day", F.to_date("view_ts")).withColumn("week", _week("day")))
         orders = _rows(batch, "conversions", ocols)
-        accumulate(views, p["views"], batch_id, partition_by=["day"])
+        accumulate(views, p["views"], batch_id, partition_by=["week"])
         accumulate(orders, p["orders"], batch_id)
         all_views = accumulated(spark, p["views"], views)
         days_of_orders = (all_views.join(orders.select(F.col("conversion_visit_id").alias("visit_id")),
                                          "visit_id", "left_semi").select("day"))
         days = views.select("day").unionByName(days_of_orders).distinct()
-        day_views = all_views.join(days, "day", "left_semi").drop("day")
+        day_views = (all_views.join(days.withColumn("week", _week("day")), ["week", "day"], "left_semi")
+                     .drop("day", "week"))
         all_orders = accumulated(spark, p["orders"], orders)
         fresh = P.daily_barrier_conversion(day_views, all_orders, start, end, barrier)
         replace_rows(spark, p["result"], fresh, ["day"], days)
