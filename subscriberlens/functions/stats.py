@@ -39,6 +39,40 @@ def _log_gamma(x: Column) -> Column:
     return F.reflect(F.lit(_GAMMA), F.lit("logGamma"), x.cast("double")).cast("double")
 
 
+def chi_square_upper_p(statistic: Column, df: Column) -> Column:
+    """Upper-tail probability of the chi-square distribution: Q(df/2, x/2)."""
+    return F.reflect(F.lit(_GAMMA), F.lit("regularizedGammaQ"), (df / 2.0).cast("double"),
+                     (statistic / 2.0).cast("double")).cast("double")
+
+
+def sample_ratio_test(counts: DataFrame, group: str, count: str, by: Sequence[str] = ()) -> DataFrame:
+    """Chi-square goodness-of-fit of per-group counts against an even split.
+
+    One row per combination of ``by``: number of groups, total count, the
+    smallest and largest share, the statistic, its degrees of freedom and the
+    upper-tail p-value. Fewer than two groups or a zero total give
+    ``status = 'invalid'`` and NULL statistics. ``counts`` holds one row per
+    group, so this is a small aggregate however large the groups are.
+    """
+    by = list(by)
+    totals = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("groups"), F.sum(count).alias("units"),
+                                     F.min(count).alias("_min"), F.max(count).alias("_max"),
+                                     F.sum(F.col(count).cast("double") * F.col(count)).alias("_sq"))
+    k, n = F.col("groups").cast("double"), F.col("units").cast("double")
+    valid = (F.col("groups") >= 2) & (F.col("units") > 0)
+    # sum((c - n/k)^2 / (n/k)) = k * sum(c^2) / n - n
+    stat = F.when(valid, k * F.col("_sq") / n - n)
+    out = totals.select(*by, "groups", "units",
+                        F.when(valid, F.col("_min") / n).alias("min_share"),
+                        F.when(valid, F.col("_max") / n).alias("max_share"),
+                        stat.alias("chi_square"),
+                        F.when(valid, F.col("groups") - 1).cast("int").alias("df"),
+                        F.when(valid, F.lit("ok")).otherwise(F.lit("invalid")).alias("status"))
+    p = chi_square_upper_p(F.coalesce(F.col("chi_square"), F.lit(0.0)), F.coalesce(F.col("df"), F.lit(1)))
+    return out.withColumn("p_value", F.when(F.col("status") == "ok", p)).select(
+        *by, "groups", "units", "min_share", "max_share", "chi_square", "df", "p_value", "status")
+
+
 def t_two_sided_p(t: Column, df: Column) -> Column:
     """Two-sided tail probability of Student's t at ``|t|`` with ``df`` degrees of freedom."""
     x = df / (df + t * t)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import (count_distinct_with_null, if_else_strict, recode,
                                      round_half_even, safe_ratio)
-from ..functions.stats import welch_t_test
+from ..functions.stats import sample_ratio_test, welch_t_test
 from ..operators.relational import null_safe_semi_join
 from ..sources.tables import date_in_range, scan_partition_range, scan_table
 
@@ -287,6 +287,17 @@ def welch_tests(outcomes: DataFrame) -> DataFrame:
     return welch_t_test(outcomes, "outcome", "variant", by=["test"])
 
 
+def sample_ratio_check(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Tests whether clean visitors split evenly between the variants.
+
+    A small p-value (a sample ratio mismatch) means assignment or logging is
+    broken and conversion differences should not be trusted. Visitors are
+    counted per variant, a NULL visitor counting once, as in the summary.
+    """
+    counts = clean.groupBy(*scope, "variant").agg(count_distinct_with_null("visitor_id").alias("visitors"))
+    return sample_ratio_test(counts, "variant", "visitors", by=scope)
+
+
 def visitor_variant_counts(exposed: DataFrame) -> DataFrame:
     """Per visitor (NULL as one): exposed views, distinct variants seen, and whether more than one."""
     out = exposed.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("views"),
@@ -374,6 +385,10 @@ def run_welch_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return welch_tests(run_conversion_outcomes(spark, tables_dir))
 
 
+def run_sample_ratio_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sample_ratio_check(run_clean_views(spark, tables_dir))
+
+
 def run_campaign_variant_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     pv, ex, cv = _inputs(spark, tables_dir)
     scope = ["campaign"]

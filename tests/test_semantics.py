@@ -370,3 +370,18 @@ def test_reshaping_primitives(spark):
         spark.createDataFrame([(None, 1), (None, None), ("g", 2)], "g string, x int"), ["g"], "x", "n")
     assert sorted((r.g or "", r.n) for r in attached.collect()) == [("", 2), ("", 2), ("g", 1)]
     assert R.select_columns(df, ["g", "g", "v"]).columns == ["g", "v"]
+
+
+def test_sample_ratio_check_against_brute_force(spark):
+    import math
+
+    rows = [(v, "A") for v in range(60)] + [(v, "B") for v in range(100, 140)] + [(None, "B")]
+    clean = spark.createDataFrame(rows, "visitor_id long, variant string")
+    r = X.sample_ratio_check(clean).first()
+    counts = [60, 41]
+    n = sum(counts)
+    chi = sum((c - n / 2) ** 2 / (n / 2) for c in counts)
+    assert (r.groups, r.units, r.df, r.status) == (2, n, 1, "ok")
+    assert r.chi_square == pytest.approx(chi)
+    assert r.p_value == pytest.approx(math.erfc(math.sqrt(chi / 2)), rel=1e-9)
+    assert X.sample_ratio_check(clean.filter("variant = 'A'")).first().status == "invalid"
