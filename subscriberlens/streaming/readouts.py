@@ -122,26 +122,30 @@ def experiment_daily_visitors_stream(spark: SparkSession, landing_dir: str, stat
     every day that visitor was exposed on. Each batch finds the visitors it
     touches, the days they were exposed on and every visitor of those days,
     and recomputes those days from the accumulated rows of just those visitors,
-    whose one-variant check only needs their own history.
+    whose one-variant check only needs their own history. Only rows that can
+    matter are kept: views of the test window, decisions of the campaign and
+    its ingestion range, and B2C orders (of any date, since an earlier order
+    decides whether a view is dropped).
     """
     p = _paths(state_dir)
-    vcols = X.VIEW_COLUMNS
+    vcols = PAGEVIEWS.fieldNames()
     dcols = ["root_event_id", "campaign", "variant", "partition_date"]
     ocols = CONVERSIONS.fieldNames()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = {"views": _rows(batch, "pageviews", PAGEVIEWS.fieldNames()),
-               "decisions": _rows(batch, "exposures", dcols),
-               "orders": _rows(batch, "conversions", ocols)}
+        new = {"views": _rows(batch, "pageviews", vcols).filter(date_in_range("view_ts", start, end, whole_days=False)),
+               "decisions": _rows(batch, "exposures", dcols).filter(
+                   (F.col("campaign") == campaign)
+                   & F.col("partition_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))),
+               "orders": _rows(batch, "conversions", ocols).filter(F.col("is_b2c") == F.lit(True))}
         for name, rows in new.items():
             accumulate(rows, p[name], batch_id)
         views, decisions, orders = (accumulated(spark, p[n], new[n]) for n in ("views", "decisions", "orders"))
         exposed = X.exposed_views(views, decisions, campaign, start, end)
-        new_views = _rows(batch, "pageviews", ["visitor_id", "root_event_id"])
-        new_roots = _rows(batch, "exposures", ["root_event_id"])
-        touched = (new_views.select("visitor_id")
-                   .unionByName(views.join(new_roots, "root_event_id", "left_semi").select("visitor_id"))
-                   .unionByName(_rows(batch, "conversions", ["visitor_id"])).distinct())
+        touched = (new["views"].select("visitor_id")
+                   .unionByName(views.join(new["decisions"].select("root_event_id"), "root_event_id", "left_semi")
+                                .select("visitor_id"))
+                   .unionByName(new["orders"].select("visitor_id")).distinct())
         days = null_safe_semi_join(exposed, touched, ["visitor_id"]).select("view_day").distinct()
         day_visitors = exposed.join(days, "view_day", "left_semi").select("visitor_id")
         scoped = null_safe_semi_join(exposed, day_visitors, ["visitor_id"])
