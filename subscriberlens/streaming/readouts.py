@@ -81,7 +81,8 @@ def paywall_daily_conversion_stream(spark: SparkSession, landing_dir: str, state
     """Keeps daily paywall visitors and same-visit converters current as views and orders arrive.
 
     An order arriving before its views counts once the views arrive; an order
-    arriving later recounts the days of its visit's views.
+    arriving later recounts the days of its visit's views. Only views of the
+    barrier and range and B2C orders of the range with a user are kept.
     """
     p = _paths(state_dir)
     vcols = ["event_id", "view_ts", "visitor_id", "visit_id", "barrier"]
@@ -91,7 +92,8 @@ def paywall_daily_conversion_stream(spark: SparkSession, landing_dir: str, state
         views = (_rows(batch, "pageviews", vcols)
                  .filter(date_in_range("view_ts", start, end) & (F.col("barrier") == barrier))
                  .withColumn("day", F.to_date("view_ts")).withColumn("week", _week("day")))
-        orders = _rows(batch, "conversions", ocols)
+        orders = _rows(batch, "conversions", ocols).filter(
+            (F.col("is_b2c") == F.lit(True)) & date_in_range("order_ts", start, end) & F.col("user_id").isNotNull())
         accumulate(views, p["views"], batch_id, partition_by=["week"])
         accumulate(orders, p["orders"], batch_id)
         all_views = accumulated(spark, p["views"], views)
