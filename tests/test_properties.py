@@ -62,3 +62,30 @@ def test_one_variant_check_is_idempotent_and_partition_free(spark, rows, parts):
     for v, var in rows:
         variants.setdefault(v, set()).add(var)
     assert a == sorted([r for r in rows if len(variants[r[0]]) == 1], key=repr)
+
+
+def test_readouts_do_not_depend_on_partitioning(spark):
+    from subscriberlens.sources.tables import scan_table
+
+    from .conftest import tables_dir
+
+    d = tables_dir("odd")
+    pv, ex, cv = (scan_table(spark, d, n) for n in ("pageviews", "exposures", "conversions"))
+    base = X.variant_summary(X.clean_views(X.exposed_views(pv, ex), cv)).collect()
+    shuffled = X.variant_summary(X.clean_views(X.exposed_views(pv.repartition(7), ex.repartition(3)),
+                                               cv.repartition(5))).collect()
+    assert sorted(map(tuple, base)) == sorted(map(tuple, shuffled))
+
+
+def test_recognition_never_loses_a_device(spark):
+    from subscriberlens.plans import recognition
+    from subscriberlens.sources.tables import scan_table
+
+    from .conftest import tables_dir
+
+    d = tables_dir("odd")
+    devices = scan_table(spark, d, "experiment_devices").select("variant", "device_id", "device_type",
+                                                                "user_id").distinct()
+    out = recognition.run_user_recognition(spark, d).select("variant", "device_id", "device_type",
+                                                            "user_id").distinct()
+    assert devices.exceptAll(out).count() == 0 and out.exceptAll(devices).count() == 0
