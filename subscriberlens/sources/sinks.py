@@ -37,9 +37,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
         df = df.repartition(*[F.col(c) for c in partition_by], *spread)
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-        if replace_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option(
+            "partitionOverwriteMode", "dynamic" if replace_partitions else "static")
     writer.parquet(path)
 
 
