@@ -29,7 +29,8 @@ def global_positions(df: DataFrame, order_col: str, name: str = "position", null
     arbitrary but repeatable order; identical rows get distinct positions.
     Also adds ``_rows``, the total row count. The quantile boundaries are
     fetched once, as a constant-size array, so that every use of the plan sees
-    the same ranges.
+    the same ranges; ``df`` is therefore read twice and is best a stored or
+    cheap table.
     """
     key = F.col(order_col)
     fractions = [i / ranges for i in range(1, ranges)]

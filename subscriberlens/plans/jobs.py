@@ -71,9 +71,10 @@ def b2b_benchmark(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
         "subscriptions", "subscription_metrics", "subscription_users", "users", "user_daily_status"))
     sample = materialize(B.build_cohort(subs, metrics, seats, users), f"{out_dir}/benchmark_sample")
     days = B.engagement_days(sample, status)
-    tiles = B.engagement_tiles(B.contract_engagement(days))
+    # Tiling reads its input twice (boundaries, then positions), so the engagement table is stored first.
+    engagement = materialize(B.contract_engagement(days), f"{out_dir}/contract_engagement")
     write_table(B.daily_engagement_curve(days), f"{out_dir}/daily_engagement_curve")
-    return materialize(tiles, f"{out_dir}/contract_engagement_tiles")
+    return materialize(B.engagement_tiles(engagement), f"{out_dir}/contract_engagement_tiles")
 
 
 def run_experiment_readout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
