@@ -150,7 +150,7 @@ def build_cohort(subscriptions: DataFrame, metrics: DataFrame, seats: DataFrame,
     return first_contract_cohort(base, sequence, concurrent_contracts(base, sequence), subscriptions, seats, users)
 
 
-def engagement_days(cohort: DataFrame, status: DataFrame) -> DataFrame:
+def engagement_days(cohort: DataFrame, status: DataFrame, bound_dates: bool = True) -> DataFrame:
     """Cohort rows joined to their B2B user-days inside the contract.
 
     A status row counts when it has a reader id, its day and its product start
@@ -158,9 +158,19 @@ def engagement_days(cohort: DataFrame, status: DataFrame) -> DataFrame:
     the contract start. ``after_registration`` marks days strictly after the
     user's registration day. Repeated status rows are kept: they weigh means
     and medians. The range tests are residuals of a hash join on user id.
+
+    With ``bound_dates`` the status scan is first limited to the span from the
+    earliest contract start to the latest contract end (one small aggregate of
+    the cohort), which prunes day partitions of a stored status table.
     """
-    days = (status.filter((F.col("segment") == B2B_SEGMENT) & F.col("visitor_id").isNotNull())
-            .select("user_id", "status_date", "product_start", "last_visit_ts", "is_engaged", *SCORES))
+    days = status.filter((F.col("segment") == B2B_SEGMENT) & F.col("visitor_id").isNotNull())
+    if bound_dates:
+        span = cohort.agg(F.min(F.to_date("start_ts")).alias("lo"), F.max(F.to_date("end_ts")).alias("hi")).first()
+        if span["lo"] is None or span["hi"] is None:
+            days = days.filter(F.lit(False))
+        else:
+            days = days.filter(F.col("status_date").between(F.lit(span["lo"]), F.lit(span["hi"])))
+    days = days.select("user_id", "status_date", "product_start", "last_visit_ts", "is_engaged", *SCORES)
     c = cohort.withColumn("_start", F.to_date("start_ts")).withColumn("_end", F.to_date("end_ts")).alias("_c")
     d = days.alias("_d")
     cond = ((F.col("_c.user_id") == F.col("_d.user_id"))
