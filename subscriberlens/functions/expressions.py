@@ -113,7 +113,9 @@ def lower_median(name: str, exact: bool = False, accuracy: int = 10000) -> Colum
 
     Exact: the lower median, the smallest value with at least half of the values
     at or below it (1, 2, 3, 10, NULL gives 2), computed by ``percentile_disc``,
-    whose buffer holds one count per distinct value and merges partially.
+    whose buffer holds one count per distinct value and merges partially; for
+    groups that may be large, ``operators.quantiles.lower_medians`` gives the
+    same value without one buffer per group.
     Approximate: ``percentile_approx``, a mergeable quantile sketch with rank
     error about ``1/accuracy``. Neither interpolates.
     """

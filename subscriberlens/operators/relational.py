@@ -52,11 +52,15 @@ def null_safe_semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(r, cond, how)
 
 
-def join_back(df: DataFrame, summary: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Attaches ``cols`` of a per-group ``summary`` to every row of ``df`` (NULL keys match NULL)."""
+def join_back(df: DataFrame, summary: DataFrame, keys: Sequence[str], cols: Sequence[str],
+              how: str = "inner") -> DataFrame:
+    """Attaches ``cols`` of a per-group ``summary`` to every row of ``df`` (NULL keys match NULL).
+
+    With ``how="left"`` rows of groups missing from ``summary`` stay, with NULL ``cols``.
+    """
     r = summary.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *cols)
     cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
-    return df.join(r, cond, "inner").select(*[df[c] for c in df.columns], *[r[c] for c in cols])
+    return df.join(r, cond, how).select(*[df[c] for c in df.columns], *[r[c] for c in cols])
 
 
 def guarded_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], guard: Column | None = None) -> DataFrame:

@@ -11,11 +11,14 @@ contract and day.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import lower_median, round_half_up
 from ..operators.ordering import global_ntile
+from ..operators.quantiles import COUNT, IS_MEDIAN, MEASURE, VALUE, mark_lower_median
 from ..session import job_folder
 from ..sources.sinks import materialize
 from ..sources.tables import scan_table
@@ -184,12 +187,55 @@ def engagement_days(cohort: DataFrame, status: DataFrame, bound_dates: bool = Tr
                          .alias("after_registration"))
 
 
-def _engagement_measures(exact: bool) -> list[Column]:
-    measures = [F.count_distinct("user_id").alias("count_users"),
-                F.count_distinct(F.when(F.col("is_engaged") == F.lit(True), F.col("user_id"))).alias("user_engaged")]
-    for s in SCORES:
-        measures += [F.avg(s).alias(f"avg_{s}"), lower_median(s, exact).alias(f"median_{s}")]
-    return measures
+def engagement_measures(days: DataFrame, keys: Sequence[str], exact: bool = False) -> DataFrame:
+    """Per group of ``keys``: distinct and engaged users, and the mean and median of each score.
+
+    Sketch medians are one more partial aggregate. Exact medians need the
+    distinct values of each score; see ``_exact_engagement``.
+    """
+    keys = list(keys)
+    if exact:
+        out = _exact_engagement(days, keys)
+    else:
+        out = days.groupBy(*keys).agg(
+            F.count_distinct("user_id").alias("count_users"),
+            F.count_distinct(F.when(F.col("is_engaged") == F.lit(True), F.col("user_id"))).alias("user_engaged"),
+            *[F.avg(s).alias(f"avg_{s}") for s in SCORES],
+            *[lower_median(s).alias(f"median_{s}") for s in SCORES])
+    return out.select(*keys, "count_users", "user_engaged", *[c for s in SCORES for c in (f"avg_{s}", f"median_{s}")])
+
+
+def _exact_engagement(days: DataFrame, keys: list[str]) -> DataFrame:
+    """The engagement measures with exact lower medians, in one pass over the user-days.
+
+    Each user-day becomes rows of ``(measure, value, user)``: its user, its user
+    again if engaged, and its five scores. One partial aggregate counts them
+    per distinct row, so a contract holding a third of all user-days spreads
+    over its users and score values. Scores get running sums to find their
+    lower medians (``mark_lower_median``); the final aggregate counts the
+    distinct users and takes means as count-weighted sums.
+    """
+    user_type = days.schema["user_id"].dataType
+    no_user, no_value = F.lit(None).cast(user_type), F.lit(None).cast("double")
+
+    def item(measure: int, value: Column, who: Column) -> Column:
+        return F.struct(F.lit(measure).alias(MEASURE), value.alias(VALUE), who.alias("_u"))
+
+    items = F.array(item(-1, no_value, F.col("user_id")),
+                    item(-2, no_value, F.when(F.col("is_engaged") == F.lit(True), F.col("user_id"))),
+                    *[item(i, F.col(s).cast("double"), no_user) for i, s in enumerate(SCORES)])
+    rows = (days.select(*keys, F.explode(items).alias("_e")).select(*keys, "_e.*")
+            .filter(F.col(VALUE).isNotNull() | F.col("_u").isNotNull()))
+    counts = rows.groupBy(*keys, MEASURE, VALUE, "_u").agg(F.count(F.lit(1)).alias(COUNT))
+    scores = mark_lower_median(counts.filter(F.col(MEASURE) >= 0), keys)
+    people = counts.filter(F.col(MEASURE) < 0).withColumn(IS_MEDIAN, F.lit(False))
+    m, v, n = F.col(MEASURE), F.col(VALUE), F.col(COUNT)
+    measures = [F.count(F.when(m == -1, F.lit(1))).alias("count_users"),
+                F.count(F.when(m == -2, F.lit(1))).alias("user_engaged")]
+    for i, s in enumerate(SCORES):
+        measures += [(F.sum(F.when(m == i, v * n)) / F.sum(F.when(m == i, n))).alias(f"avg_{s}"),
+                     F.max(F.when((m == i) & F.col(IS_MEDIAN), v)).alias(f"median_{s}")]
+    return scores.unionByName(people).groupBy(*keys).agg(*measures)
 
 
 def contract_engagement(days: DataFrame, exact: bool = False) -> DataFrame:
@@ -198,9 +244,10 @@ def contract_engagement(days: DataFrame, exact: bool = False) -> DataFrame:
     Uses user-days after registration. Medians are observed values: exact
     lower medians with ``exact``, otherwise from a mergeable quantile sketch.
     All aggregates combine partially, so a contract holding a third of all
-    user-days is reduced in every task before the shuffle.
+    user-days is reduced in every task before the shuffle; exact medians
+    shuffle value counts, which spread a hot contract over its values.
     """
-    return days.filter(F.col("after_registration")).groupBy(*CONTRACT_KEYS).agg(*_engagement_measures(exact))
+    return engagement_measures(days.filter(F.col("after_registration")), CONTRACT_KEYS, exact)
 
 
 def engagement_tiles(contracts: DataFrame, metric: str = "median_rfv_score", n: int = TILES,
@@ -215,7 +262,7 @@ def daily_engagement_curve(days: DataFrame, max_days: int = MAX_DAYS, exact: boo
     No registration condition. ``rank_day`` is the dense rank of the day among
     the output days of the same contract id; days beyond ``max_days`` are cut.
     """
-    per_day = days.groupBy(*DAILY_KEYS, "status_date").agg(*_engagement_measures(exact))
+    per_day = engagement_measures(days, [*DAILY_KEYS, "status_date"], exact)
     w = Window.partitionBy("contract_id").orderBy("status_date")
     ranked = per_day.withColumn("rank_day", F.dense_rank().over(w).cast("int")).filter(F.col("rank_day") <= max_days)
     scores = [c for s in SCORES for c in (f"avg_{s}", f"median_{s}")]

@@ -12,6 +12,7 @@ from subscriberlens.functions.expressions import (count_distinct_with_null, if_e
                                                   percent_label, recode, round_half_even, round_half_up)
 from subscriberlens.functions.stats import welch_t_test
 from subscriberlens.operators.ordering import global_ntile, global_positions
+from subscriberlens.operators.quantiles import lower_medians
 from subscriberlens.operators import relational as R
 from subscriberlens.plans import contracts as B
 from subscriberlens.plans import experiment as X
@@ -62,6 +63,31 @@ def test_lower_median_sketch_rank_error(spark):
     assert abs(exact - approx) <= 0.01 * 5000
 
 
+def _brute_lower_median(values):
+    vals = sorted(v for v in values if v is not None)
+    return vals[(len(vals) + 1) // 2 - 1] if vals else None
+
+
+def test_lower_medians_match_brute_force(spark):
+    # Groups with ties, repeated rows, NULL values, a NULL key, a column that is
+    # NULL throughout one group, and a group with only NULL values.
+    rows = [("a", 1.0, 5.0), ("a", 2.0, 5.0), ("a", 3.0, None), ("a", 10.0, 1.0), ("a", 10.0, 1.0),
+            ("b", 4.0, None), ("b", 4.0, None), ("b", 4.0, None),
+            (None, 7.0, 2.0), (None, -1.0, 9.0),
+            ("c", None, None)]
+    rows += [("d", float(i % 7), float((i * 13) % 11)) for i in range(101)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    got = {r.g: (r.mx, r.my) for r in lower_medians(df, ["g"], ["x", "y"], ["mx", "my"]).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        xs, ys = [r[1] for r in rows if r[0] == g], [r[2] for r in rows if r[0] == g]
+        if any(v is not None for v in xs + ys):
+            want[g] = (_brute_lower_median(xs), _brute_lower_median(ys))
+    assert got == want
+    spark_exact = dict(df.groupBy("g").agg(lower_median("x", True).alias("m")).collect())
+    assert {g: m[0] for g, m in got.items()} == {g: m for g, m in spark_exact.items() if g in got}
+
+
 def test_welch_worked_example(spark):
     rows = [("A", float(x)) for x in [1, 0, 0, 0, 0]] + [("B", float(x)) for x in [1, 1, 1, 0]]
     r = welch_t_test(spark.createDataFrame(rows, "g string, x double"), "x", "g").first()
