@@ -22,19 +22,18 @@ KEY_BUCKET = "key_bucket"
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                replace_partitions: bool = False, files_per_partition: int = 1) -> None:
+                replace_partitions: bool = False) -> None:
     """Writes ``df`` to ``path``.
 
     Without ``replace_partitions`` the whole table is replaced. With it, only
     the partitions that ``df`` holds rows for are replaced and others stay.
-    Rows are clustered by partition value before a partitioned write, so each
-    table partition gets ``files_per_partition`` files instead of one per
-    task; a row hash spreads a large partition over that many tasks.
+    Before a partitioned write, rows are rebalanced by partition value: rows
+    of one partition value meet in one task, so each table partition gets few
+    files, yet adaptive execution splits a partition value too large for one
+    task (a day of a 100 TB table) over several tasks and merges small ones.
     """
     if partition_by:
-        spread = [F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))] \
-            if files_per_partition > 1 else []
-        df = df.repartition(*[F.col(c) for c in partition_by], *spread)
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option(
