@@ -43,9 +43,19 @@ def upsert_subscriptions(spark: SparkSession, batch: DataFrame, path: str) -> Da
     return upsert_by_key(spark, path, batch, ["subscription_key"]).select(*SUBSCRIPTIONS.fieldNames())
 
 
+FIRST_ORDER_DAY = "first_order_day"
+
+
 def upsert_conversions(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
-    """Keeps the order table current: one row per order id, latest batch wins."""
-    return upsert_by_key(spark, path, batch, ["order_id"]).select(*CONVERSIONS.fieldNames())
+    """Keeps the order table current: one row per order id, latest batch wins.
+
+    Orders are stored by the order day of their first load, so a batch of new
+    orders rewrites only the days it holds; a later version of a stored order
+    replaces it in the day it was first stored under, even if its time moved.
+    """
+    dated = batch.withColumn(FIRST_ORDER_DAY, F.to_date("order_ts"))
+    out = upsert_by_key(spark, path, dated, ["order_id"], partition_col=FIRST_ORDER_DAY, sticky=True)
+    return out.select(*CONVERSIONS.fieldNames())
 
 
 def merge_exposures(spark: SparkSession, batch: DataFrame, path: str, quarantine_path: str,
@@ -93,7 +103,7 @@ def run_subscriptions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_conversions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_conversions(spark, scan_table(spark, tables_dir, "conversions"),
-                              _target(spark, tables_dir, "conversions"))
+                              _target(spark, tables_dir, "orders_by_day"))
 
 
 def run_exposures_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

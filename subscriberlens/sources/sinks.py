@@ -85,19 +85,30 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, partition_col:
 
 
 def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, key: Sequence[str],
-                  partition_col: str | None = None, buckets: int = 16) -> DataFrame:
+                  partition_col: str | None = None, buckets: int = 16, sticky: bool = False) -> DataFrame:
     """Inserts or replaces rows by ``key``: the batch's row wins over the stored one.
 
     Rows of one key within a batch are expected to be copies; one is kept.
     Without ``partition_col`` the table is partitioned by a hash bucket of the
-    key, so a batch rewrites only the buckets it touches. Applying the same
-    batch twice leaves the same table.
+    key, so a batch rewrites only the buckets it touches. With it, a batch
+    rewrites the partitions of its rows. With ``sticky`` a key keeps the
+    partition it was first stored in: an incoming row of a stored key takes
+    the stored partition value (found by a join that reads only the key and
+    partition columns), so a replaced row never stays behind in a partition
+    the batch does not rewrite. Applying the same batch twice leaves the same
+    table.
     """
     key = list(key)
     part = partition_col or KEY_BUCKET
     incoming = batch.dropDuplicates(key)
     if partition_col is None:
         incoming = incoming.withColumn(KEY_BUCKET, key_bucket(key, buckets))
+    if sticky and partition_col is not None:
+        existing = read_if_exists(spark, path)
+        if existing is not None:
+            stored = existing.select(*key, F.col(part).alias("_stored"))
+            incoming = (incoming.join(stored, key, "left")
+                        .withColumn(part, F.coalesce(F.col("_stored"), F.col(part))).drop("_stored"))
     incoming = incoming.withColumn("_incoming", F.lit(True))
 
     def combine(rows: DataFrame) -> DataFrame:

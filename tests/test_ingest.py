@@ -41,6 +41,19 @@ def test_conversions_and_subscriptions_upserts(spark, tmp_path):
         assert _bag(out) == _bag(df.distinct())
 
 
+def test_order_moved_to_another_day_is_replaced(spark, tmp_path):
+    orders = scan_table(spark, tables_dir("odd"), "conversions").dropDuplicates(["order_id"])
+    path = str(tmp_path / "orders")
+    ingest.upsert_conversions(spark, orders, path)
+    first = orders.orderBy("order_id").limit(1)
+    moved = first.withColumn("order_ts", F.col("order_ts") + F.expr("INTERVAL 3 DAYS"))
+    out = ingest.upsert_conversions(spark, moved, path)
+    oid = first.first()["order_id"]
+    assert _bag(out.filter(F.col("order_id") == oid)) == _bag(moved)
+    assert out.count() == orders.count()
+    assert spark.read.parquet(path).filter(F.col("order_id") == oid).count() == 1
+
+
 def test_exposures_merge_keeps_first_delivery_and_quarantines_once(spark, tmp_path):
     ex = scan_table(spark, tables_dir("odd"), "exposures")
     path, quarantine = str(tmp_path / "decisions"), str(tmp_path / "quarantine")
