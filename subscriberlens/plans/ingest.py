@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import output_path, source_tag
 from ..sources.schemas import CONVERSIONS, EXPOSURES, PAGEVIEWS, SUBSCRIPTIONS, USER_DAILY_STATUS
-from ..sources.sinks import KEY_BUCKET, key_bucket, merge_into, upsert_by_key, write_table
+from ..sources.sinks import keep_stored_partition, merge_into, upsert_by_key, write_table
 from ..sources.tables import scan_table
 
 DECISION_KEY = ["root_event_id", "campaign", "variant", "decision_ts"]
@@ -58,26 +58,33 @@ def upsert_conversions(spark: SparkSession, batch: DataFrame, path: str) -> Data
     return out.select(*CONVERSIONS.fieldNames())
 
 
-def merge_exposures(spark: SparkSession, batch: DataFrame, path: str, quarantine_path: str,
-                    buckets: int = 16) -> DataFrame:
+FIRST_INGEST_DAY = "first_ingest_day"
+
+
+def merge_exposures(spark: SparkSession, batch: DataFrame, path: str, quarantine_path: str) -> DataFrame:
     """Merges decision files into one table of distinct decisions.
 
     A decision is (root event, campaign, variant, decision time), compared
-    exactly; it keeps the earliest ingestion day it arrived on. Rows without a
-    root event id go to the quarantine, one row per input row, stored per
-    source file so that reloading a file replaces its quarantined rows.
+    exactly; it keeps the earliest ingestion day it arrived on. Decisions are
+    stored by the ingestion day of their first load, so a day's new decisions
+    rewrite only that day; a re-delivered decision is merged into the day it
+    was first stored under. Rows without a root event id go to the
+    quarantine, one row per input row, stored per source file so that
+    reloading a file replaces its quarantined rows.
     """
     tagged = batch.withColumn("source_file", F.input_file_name())
     bad = tagged.filter(F.col("root_event_id").isNull())
     bad = bad.withColumn("source_key", F.pmod(F.xxhash64("source_file"), F.lit(1 << 20)).cast("int"))
     write_table(bad, quarantine_path, ["source_key"], replace_partitions=True)
-    good = (tagged.filter(F.col("root_event_id").isNotNull()).drop("source_file")
-            .withColumn(KEY_BUCKET, key_bucket(DECISION_KEY, buckets)))
+    good = (tagged.filter(F.col("root_event_id").isNotNull())
+            .groupBy(*DECISION_KEY).agg(F.min("partition_date").alias("partition_date"))
+            .withColumn(FIRST_INGEST_DAY, F.col("partition_date")))
+    good = keep_stored_partition(spark, path, good, DECISION_KEY, FIRST_INGEST_DAY)
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*DECISION_KEY, KEY_BUCKET).agg(F.min("partition_date").alias("partition_date"))
+        return rows.groupBy(*DECISION_KEY, FIRST_INGEST_DAY).agg(F.min("partition_date").alias("partition_date"))
 
-    return merge_into(spark, path, good, KEY_BUCKET, combine).select(*EXPOSURES.fieldNames())
+    return merge_into(spark, path, good, FIRST_INGEST_DAY, combine).select(*EXPOSURES.fieldNames())
 
 
 # ---------------------------------------------------------------------------
@@ -107,8 +114,8 @@ def run_conversions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_exposures_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge_exposures(spark, scan_table(spark, tables_dir, "exposures"), _target(spark, tables_dir, "exposures"),
-                           _target(spark, tables_dir, "exposures_quarantine"))
+    return merge_exposures(spark, scan_table(spark, tables_dir, "exposures"),
+                           _target(spark, tables_dir, "decisions_by_day"), _target(spark, tables_dir, "exposures_quarantine"))
 
 
 # ---------------------------------------------------------------------------

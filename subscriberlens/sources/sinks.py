@@ -84,6 +84,21 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, partition_col:
     return spark.read.parquet(path)
 
 
+def keep_stored_partition(spark: SparkSession, path: str, incoming: DataFrame, key: Sequence[str],
+                          partition_col: str) -> DataFrame:
+    """Gives rows of keys already stored at ``path`` their stored ``partition_col`` value.
+
+    ``incoming`` must hold one row per key. The stored side reads only the key
+    and partition columns. Other rows keep their own value.
+    """
+    existing = read_if_exists(spark, path)
+    if existing is None:
+        return incoming
+    stored = existing.select(*key, F.col(partition_col).alias("_stored")).dropDuplicates(list(key))
+    return (incoming.join(stored, list(key), "left")
+            .withColumn(partition_col, F.coalesce(F.col("_stored"), F.col(partition_col))).drop("_stored"))
+
+
 def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, key: Sequence[str],
                   partition_col: str | None = None, buckets: int = 16, sticky: bool = False) -> DataFrame:
     """Inserts or replaces rows by ``key``: the batch's row wins over the stored one.
@@ -104,11 +119,7 @@ def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, key: Sequenc
     if partition_col is None:
         incoming = incoming.withColumn(KEY_BUCKET, key_bucket(key, buckets))
     if sticky and partition_col is not None:
-        existing = read_if_exists(spark, path)
-        if existing is not None:
-            stored = existing.select(*key, F.col(part).alias("_stored"))
-            incoming = (incoming.join(stored, key, "left")
-                        .withColumn(part, F.coalesce(F.col("_stored"), F.col(part))).drop("_stored"))
+        incoming = keep_stored_partition(spark, path, incoming, key, part)
     incoming = incoming.withColumn("_incoming", F.lit(True))
 
     def combine(rows: DataFrame) -> DataFrame:

@@ -67,6 +67,18 @@ def test_exposures_merge_keeps_first_delivery_and_quarantines_once(spark, tmp_pa
     assert spark.read.parquet(quarantine).count() == ex.filter(F.col("root_event_id").isNull()).count()
 
 
+def test_exposures_batches_in_any_order(spark, tmp_path):
+    ex = scan_table(spark, tables_dir("odd"), "exposures")
+    days = sorted(r[0] for r in ex.select("partition_date").distinct().collect())
+    cut = days[len(days) // 2]
+    early, late = ex.filter(F.col("partition_date") < cut), ex.filter(F.col("partition_date") >= cut)
+    one = ingest.merge_exposures(spark, ex, str(tmp_path / "one"), str(tmp_path / "q1"))
+    path, quarantine = str(tmp_path / "split"), str(tmp_path / "q2")
+    for batch in (late, early, late):
+        split = ingest.merge_exposures(spark, batch, path, quarantine)
+    assert _bag(split) == _bag(one)
+
+
 def test_daily_status_reload_replaces_days(spark, tmp_path):
     st = scan_table(spark, tables_dir("sf0.001"), "user_daily_status")
     path = str(tmp_path / "status")
