@@ -89,13 +89,17 @@ def keep_stored_partition(spark: SparkSession, path: str, incoming: DataFrame, k
     """Gives rows of keys already stored at ``path`` their stored ``partition_col`` value.
 
     ``incoming`` must hold one row per key. The stored side reads only the key
-    and partition columns. Other rows keep their own value.
+    and partition columns and is first reduced to the batch's keys by a semi
+    join (whose small batch side Spark may broadcast), so the lookup shuffles
+    in proportion to the batch, not the table. Other rows keep their own value.
     """
     existing = read_if_exists(spark, path)
     if existing is None:
         return incoming
-    stored = existing.select(*key, F.col(partition_col).alias("_stored")).dropDuplicates(list(key))
-    return (incoming.join(stored, list(key), "left")
+    keys = list(key)
+    stored = (existing.select(*keys, F.col(partition_col).alias("_stored"))
+              .join(incoming.select(*keys), keys, "left_semi").dropDuplicates(keys))
+    return (incoming.join(stored, keys, "left")
             .withColumn(partition_col, F.coalesce(F.col("_stored"), F.col(partition_col))).drop("_stored"))
 
 
