@@ -50,6 +50,8 @@ COHORT_KEYS = ["account_id", "account_name", "status", "contract_id", "business_
 CONTRACT_KEYS = ["account_id", "account_name", "status", "contract_id", "business_type", "start_ts", "end_ts",
                  "licence_type", "contract_type", "is_education", *READER_COLUMNS, "month_duration", "next_actions"]
 DAILY_KEYS = [c for c in CONTRACT_KEYS if c != "engaged_readers"]
+# Hash buckets spreading one contract's distinct users over window partitions in the exact measures.
+USER_SPREAD = 256
 SCORES = ["rfv_score", "onsite_volume", "onsite_frequency", "email_volume", "email_frequency"]
 
 
@@ -213,7 +215,9 @@ def _exact_engagement(days: DataFrame, keys: list[str]) -> DataFrame:
     per distinct row, so a contract holding a third of all user-days spreads
     over its users and score values. Scores get running sums to find their
     lower medians (``mark_lower_median``); the final aggregate counts the
-    distinct users and takes means as count-weighted sums.
+    distinct users and takes means as count-weighted sums. Every measure
+    flows through one aggregate, one window and one final aggregate, so the
+    user-days are computed once.
     """
     user_type = days.schema["user_id"].dataType
     no_user, no_value = F.lit(None).cast(user_type), F.lit(None).cast("double")
@@ -227,15 +231,16 @@ def _exact_engagement(days: DataFrame, keys: list[str]) -> DataFrame:
     rows = (days.select(*keys, F.explode(items).alias("_e")).select(*keys, "_e.*")
             .filter(F.col(VALUE).isNotNull() | F.col("_u").isNotNull()))
     counts = rows.groupBy(*keys, MEASURE, VALUE, "_u").agg(F.count(F.lit(1)).alias(COUNT))
-    scores = mark_lower_median(counts.filter(F.col(MEASURE) >= 0), keys)
-    people = counts.filter(F.col(MEASURE) < 0).withColumn(IS_MEDIAN, F.lit(False))
+    # User rows need no running sums; a hash spread keeps a hot contract's users out of one window task.
+    spread = F.when(F.col(MEASURE) < 0, F.pmod(F.xxhash64("_u"), F.lit(USER_SPREAD))).otherwise(F.lit(0))
+    marked = mark_lower_median(counts.withColumn("_spread", spread), [*keys, "_spread"])
     m, v, n = F.col(MEASURE), F.col(VALUE), F.col(COUNT)
     measures = [F.count(F.when(m == -1, F.lit(1))).alias("count_users"),
                 F.count(F.when(m == -2, F.lit(1))).alias("user_engaged")]
     for i, s in enumerate(SCORES):
         measures += [(F.sum(F.when(m == i, v * n)) / F.sum(F.when(m == i, n))).alias(f"avg_{s}"),
                      F.max(F.when((m == i) & F.col(IS_MEDIAN), v)).alias(f"median_{s}")]
-    return scores.unionByName(people).groupBy(*keys).agg(*measures)
+    return marked.groupBy(*keys).agg(*measures)
 
 
 def contract_engagement(days: DataFrame, exact: bool = False) -> DataFrame:

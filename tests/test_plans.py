@@ -54,3 +54,14 @@ def test_partition_range_prunes_partitions(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(partition_date" in text and "2022-12-05" in text
     assert df.count() == scan_partition_range(scan_table(spark, tables_dir("sf0.001"), "site_messages"),
                                               "2022-12-05").count()
+
+
+@pytest.mark.parametrize("query", [contracts.run_contract_engagement_exact, contracts.run_daily_engagement_curve_exact],
+                         ids=["contract", "daily"])
+def test_exact_engagement_scans_status_once(spark, query):
+    text = plan_text(query(spark, tables_dir("sf0.001")))
+    scans = [line for line in text.splitlines() if "Scan parquet" in line and "user_daily_status" in line]
+    locations = [line for line in text.splitlines() if line.startswith("Location") and "user_daily_status" in line]
+    assert len(scans) + len(locations) >= 1
+    assert len(locations) == 1, locations
+    assert "percentile_disc" not in text
