@@ -1,5 +1,5 @@
-"""Properties over generated rows: tiles, distinct counts and the one-variant
-check do not depend on row order or partitioning."""
+"""Properties over generated rows: tiles, exact medians, distinct counts and
+the one-variant check do not depend on row order or partitioning."""
 
 from __future__ import annotations
 
@@ -9,11 +9,26 @@ from pyspark.sql import functions as F
 
 from subscriberlens.functions.expressions import count_distinct_with_null
 from subscriberlens.operators.ordering import global_ntile
+from subscriberlens.operators.quantiles import lower_medians
 from subscriberlens.plans import experiment as X
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(-3, 5))),
+                min_size=1, max_size=60))
+def test_exact_medians_equal_brute_force(spark, rows):
+    df = spark.createDataFrame([(g, None if v is None else float(v)) for g, v in rows], "g string, v double")
+    got = {r.g: r.v for r in lower_medians(df.repartition(3), ["g"], ["v"]).collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        values = sorted(v for h, v in rows if h == g and v is not None)
+        if values:
+            want[g] = float(values[(len(values) + 1) // 2 - 1])
+    assert got == want
+
+
 @SETTINGS
 @given(st.lists(st.one_of(st.none(), st.integers(0, 6)), min_size=1, max_size=70), st.integers(1, 25))
 def test_tiles_have_equal_counts_in_key_order(spark, keys, n):
