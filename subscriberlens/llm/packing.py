@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from subscriberlens.llm.common import read_table, stored
 from subscriberlens.llm.packing_plan import look_up, plan
-from subscriberlens.llm.tokenization import WordEncoder, read_vocabulary, tokenizer_file
+from subscriberlens.llm.tokenization import read_vocabulary, task_encoder, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
 _PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, part int, nth long")
@@ -28,7 +28,7 @@ def cut_documents(documents: DataFrame, vocabulary: str, end_id: int, capacity:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = WordEncoder(vocabulary, False), TaskContext.get().partitionId(), np.zeros(capacity + 1, int)
+        encoder, part, seen = task_encoder(vocabulary, False), TaskContext.get().partitionId(), np.zeros(capacity + 1, int)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 block, rows = batch.slice(at, 1000), []

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from subscriberlens.llm.common import new_folder, read_table, stored
 from subscriberlens.llm.huffman import code_lengths, codebook, pack, unpack
-from subscriberlens.llm.tokenization import WordEncoder, read_vocabulary, tokenizer_file
+from subscriberlens.llm.tokenization import read_vocabulary, task_encoder, tokenizer_file
 
 LONGEST_CODE = 18
 BLOCK_TOKENS = 1 << 18
@@ -36,7 +36,7 @@ def tokenize(documents: DataFrame, vocabulary: str, end_id: int, spaces_dropped:
     """Per document: doc_id and its ids with ``end_id`` appended, compressed; a null text is empty."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, press = WordEncoder(vocabulary, spaces_dropped), zstandard.ZstdCompressor(1)
+        encoder, press = task_encoder(vocabulary, spaces_dropped), zstandard.ZstdCompressor(1)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from itertools import accumulate, chain
+from types import ModuleType
 
 import numpy as np
 
@@ -81,6 +83,15 @@ class WordEncoder:
         return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), self.id_type) for words in cut]
 
 
+def task_encoder(vocabulary: str, spaces_dropped: bool) -> WordEncoder:
+    """The encoder of this Python worker; tasks that run in it one after another share the words they learnt."""
+    home = sys.modules.setdefault("_word_encoders", ModuleType("_word_encoders")).__dict__
+    key = (hash(vocabulary), spaces_dropped)
+    if key not in home:
+        home[key] = WordEncoder(vocabulary, spaces_dropped)
+    return home[key]
+
+
 def read_vocabulary(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
