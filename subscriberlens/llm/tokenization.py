@@ -63,7 +63,7 @@ class WordEncoder:
 
     def _learn(self, new: list[str]) -> None:
         known, stems = self._known, [self._stem(word) for word in new]
-        unknown = list(set(stems).union(_FINAL) - known.keys())
+        unknown = [stem for stem in set(stems).union(_FINAL) if stem not in known]
         for at in range(0, len(unknown), 5_000):
             part = unknown[at:at + 5_000]
             coded = [x.ids for x in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
@@ -79,7 +79,7 @@ class WordEncoder:
         cut = [self.words(text) for text in texts]
         if len(self._known) > _MAX_WORDS:
             self._known = {}
-        self._learn(list(set().union(*cut) - self._known.keys()))
+        self._learn([word for word in set().union(*cut) if word not in self._known])
         return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), self.id_type) for words in cut]
 
 

@@ -66,7 +66,7 @@ def weigh(documents: DataFrame, model: Contrast) -> DataFrame:
             texts = [text.translate(PLAIN).split() for text in utf8(batch.column(1))]
             if len(known) > _MAX_WORDS:
                 known = {}
-            new = list(set().union(*texts) - known.keys())
+            new = [word for word in set().union(*texts) if word not in known]
             known.update(zip(new, model.of_words(new).tolist(), strict=True))
             rows = np.zeros((len(texts), len(EVIDENCE)))
             for row, words in zip(rows, texts, strict=True):
