@@ -3,15 +3,16 @@
 Equal shingle sets are one class from the start, so copies cost nothing later. The
 class representatives get 30-byte signatures; all pairs within a distance of 14
 meet under at least one key. Candidates are confirmed on the full shingle sets in
-two rounds. First each document is tried against the earlier one that it
-shares most keys with. Then, only under keys where the documents still belong to different
-components, every pair within the distance is tried. A group of thousands of near
-copies thus needs about one comparison per member and loses no link.
+three rounds. First each document is tried against the most popular one under each of
+its keys, which in a group of edited copies is the one the others come from. Then,
+only under keys where documents still belong to different components, each is tried
+against the closest one, and at last every pair within the distance, unless finer signatures of 512 bytes rule it out: they
+do so for one in 30,000 pairs of exactly 80% similarity, and for most below 70%.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subscriberlens.llm.common import read_table, stored, utf8
-from subscriberlens.llm.shingles import MAX_DISTANCE, Shingler, chunk_keys, signature
+from subscriberlens.llm.shingles import FINE_SIZE, MAX_DISTANCE, Shingler, chunk_keys, fine_signature, signature
 from subscriberlens.operators.components import connected_components
 
 MIN_PERCENT = 80
+#: Equal values of the fine signatures, four standard deviations below what 80% similarity gives.
+MIN_FINE = int(FINE_SIZE * 0.8 - 4 * (FINE_SIZE * 0.8 * 0.2) ** 0.5)
 
 
 def with_signatures(documents: DataFrame) -> DataFrame:
@@ -48,10 +51,7 @@ def with_signatures(documents: DataFrame) -> DataFrame:
 
 
 def contested_keys(classes: DataFrame) -> DataFrame:
-    """Rows of all keys that two or more classes share: key, doc_id, n_shingles, signature, first, previous.
-
-    ``first`` and ``previous`` are the smallest id under the key and the one before the row's own.
-    """
+    """Rows of all keys that two or more classes share: key, doc_id, n_shingles, signature, sharers."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,32 +62,59 @@ def contested_keys(classes: DataFrame) -> DataFrame:
                 [*batch.columns, pa.ListArray.from_arrays(offsets, keys.ravel())], [*batch.schema.names, "keys"])
 
     keyed = classes.mapInArrow(index, "doc_id long, n_shingles long, signature binary, keys array<long>")
-    under_key = Window.partitionBy("key").orderBy("doc_id")
     return (keyed.select(F.explode("keys").alias("key"), "doc_id", "n_shingles", "signature")
-            .withColumns({"first": F.first("doc_id").over(under_key), "previous": F.lag("doc_id").over(under_key),
-                          "next": F.lead("doc_id").over(under_key)})
-            .where("previous is not null or next is not null").drop("next"))
+            .withColumn("sharers", F.count("*").over(Window.partitionBy("key"))).where("sharers > 1"))
+
+
+def popular_partners(keys: DataFrame) -> DataFrame:
+    """Pairs of each document, ``a``, and the one under each of its keys that shares keys with most others, ``b``."""
+    popularity = keys.groupBy("doc_id").agg(F.sum("sharers").alias("popularity"))
+    ranked = keys.select("key", "doc_id").join(popularity, "doc_id")
+    most = ranked.groupBy("key").agg(F.max_by("doc_id", F.struct("popularity", "doc_id")).alias("b"))
+    return ranked.select("key", F.col("doc_id").alias("a")).join(most, "key").where("a != b").select("a", "b").distinct()
 
 
-def pairs_across(rows: DataFrame) -> DataFrame:
-    """Pairs a < b of different roots under one key, within the signature distance and of similar size.
+def pairs_across(rows: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs a < b of different roots under one key, of similar size and within both signature distances.
 
-    ``rows`` has key, doc_id, n_shingles, signature and root.
+    ``rows`` has key, doc_id, n_shingles, signature, fine and root. With ``nearest``, each
+    document is paired only with the closest other one under the key. Otherwise each
+    pair is given once, under the first key that it shares.
     """
 
+    def under_first_key(key: np.ndarray, doc: np.ndarray, signatures: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+        one, other = np.concatenate([np.zeros((2, 0), np.int64), *rows], axis=1)
+        keys = chunk_keys(signatures[one])
+        first = keys[np.arange(len(one)), (keys == chunk_keys(signatures[other])).argmax(axis=1)]
+        return np.stack([doc[one], doc[other]])[:, first == key[one]]
+
     def pairs(table: pa.Table) -> pa.RecordBatch:
         key, doc, size, root = (table.column(name).to_numpy() for name in ("key", "doc_id", "n_shingles", "root"))
-        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(key), -1)
-        found, at, step = [], np.arange(len(key) - 1), 1
+        signatures, fine = (np.frombuffer(b"".join(table.column(name).to_pylist()), np.uint8).reshape(len(key), -1)
+                            for name in ("signature", "fine"))
+        best, partner = np.zeros(len(key), np.int64), np.full(len(key), -1)
+        found, waiting, at, step = [], [], np.arange(len(key) - 1), 1
         while len(at := at[at + step < len(key)]) and len(at := at[key[at] == key[at + step]]):
             small, large = np.minimum(size[at], size[at + step]), np.maximum(size[at], size[at + step])
             near = at[(root[at] != root[at + step]) & (100 * small >= MIN_PERCENT * large)]
             near = near[(signatures[near] != signatures[near + step]).sum(axis=1) <= MAX_DISTANCE]
-            found.append(np.stack([doc[near], doc[near + step]]))
+            equal = (fine[near] == fine[near + step]).sum(axis=1)
+            near, equal = near[equal >= MIN_FINE], equal[equal >= MIN_FINE]
+            if nearest:
+                for one, other in ((near, near + step), (near + step, near)):
+                    closer = equal > best[one]
+                    best[one[closer]], partner[one[closer]] = equal[closer], other[closer]
+            else:
+                waiting.append(np.stack([near, near + step]))
+                if sum(x.shape[1] for x in waiting) > 100_000:
+                    found.append(under_first_key(key, doc, signatures, waiting))
+                    waiting = []
             step += 1
-        both = np.sort(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=0)
-        both = np.unique(both, axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
+        found.append(under_first_key(key, doc, signatures, waiting))
+        paired = np.flatnonzero(partner >= 0)
+        found.append(np.stack([doc[paired], doc[partner[paired]]]))
+        both = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
+        return pa.RecordBatch.from_arrays([*map(pa.array, both)], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -102,20 +129,27 @@ def pairs_across(rows: DataFrame) -> DataFrame:
         if waiting:
             yield pairs(pa.Table.from_batches(waiting))
 
-    return (rows.select("key", "doc_id", "n_shingles", "signature", "root")
-            .repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long").distinct())
+    return (rows.select("key", "doc_id", "n_shingles", "signature", "fine", "root")
+            .repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(compare, "a long, b long").distinct())
 
 
-def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets share at least 80% of their union."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def shingle_sets(documents: DataFrame, wanted: DataFrame, condense: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """doc_id and the condensed shingle set, as bytes, of the documents in ``wanted``."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            sets = [shingler.shingles(text).tobytes() for text in utf8(batch.column(1))]
+            sets = [condense(shingler.shingles(text)).tobytes() for text in utf8(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
+    return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
+            .mapInArrow(gather, "doc_id long, shingles binary"))
+
+
+def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets share at least 80% of their union."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -125,8 +159,7 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
                 keep.append(100 * both >= MIN_PERCENT * (len(one) + len(other) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id")
-            .mapInArrow(gather, "doc_id long, shingles binary"))
+    sets = shingle_sets(documents, wanted, np.asarray)
     return (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
             .mapInArrow(compare, "a long, b long"))
 
@@ -144,16 +177,19 @@ def find_groups(documents: DataFrame) -> DataFrame:
                     F.first("signature").alias("signature")))
     classes = stored(classes, "classes")
     keys = stored(contested_keys(classes.select("doc_id", "n_shingles", "signature")), "contested")
-    partner = F.explode(F.array_distinct(F.array("first", "previous"))).alias("b")
-    closest = (keys.where("previous is not null").select(F.col("doc_id").alias("a"), partner)
-               .groupBy("a", "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-    sure = stored(confirmed(closest.where("a != b"), documents), "links")
-    roots = connected_components(sure)
-    rooted = (keys.join(roots, F.col("doc_id") == F.col("node"), "left")
-              .withColumn("root", F.coalesce("root", "doc_id")))
-    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    more = stored(confirmed(pairs_across(rooted.join(mixed, "key", "left_semi")), documents), "links")
-    roots = connected_components(sure.unionByName(more))
+    links = stored(confirmed(popular_partners(keys), documents), "links")
+    fine = None
+    for nearest in (True, False):
+        rooted = (keys.join(connected_components(links), F.col("doc_id") == F.col("node"), "left")
+                  .withColumn("root", F.coalesce("root", "doc_id")))
+        mixed = stored(rooted.join(rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                                   .where("low != high"), "key", "left_semi"), "mixed")
+        if fine is None:  # the second round needs no others
+            fine = stored(shingle_sets(documents, mixed.select("doc_id").distinct(), fine_signature)
+                          .toDF("doc_id", "fine"), "fine")
+        across = stored(pairs_across(mixed.join(fine, "doc_id"), nearest), "pairs")
+        links = links.unionByName(stored(confirmed(across, documents), "links"))
+    roots = connected_components(links)
     component = (classes.select("digest", F.col("doc_id").alias("node")).join(roots, "node", "left")
                  .select("digest", F.coalesce("root", "node").alias("root")))
     return sketched.join(component, "digest", "left").select(

@@ -12,6 +12,7 @@ SHINGLE_WORDS = 4
 CHUNKS, CHUNK_SIZE, CHUNK_ERRORS = 5, 6, 2
 #: Largest number of differing values at which some chunk is sure to differ in at most CHUNK_ERRORS.
 MAX_DISTANCE = CHUNKS * (CHUNK_ERRORS + 1) - 1
+FINE_SIZE = 512
 _MAX_WORDS = 1_000_000
 
 
@@ -20,6 +21,7 @@ def _odd(n: int, seed: int) -> np.ndarray:
 
 
 _PLACE, _MIN = _odd(SHINGLE_WORDS, 11), _odd(CHUNKS * CHUNK_SIZE, 12)
+_FINE = _odd(FINE_SIZE, 13)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -60,6 +62,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (_mixed(least) >> np.uint64(56)).astype(np.uint8)
 
 
+def fine_signature(shingles: np.ndarray) -> np.ndarray:
+    """A signature of FINE_SIZE bytes, for telling pairs near the limit apart."""
+    least = np.full(FINE_SIZE, np.iinfo(np.uint64).max)
+    for at in range(0, len(shingles), 1000):
+        least = np.minimum(least, (shingles[at:at + 1000, None] * _FINE).min(axis=0))
+    return (_mixed(least) >> np.uint64(56)).astype(np.uint8)
+
+
 def chunk_keys(signatures: np.ndarray) -> np.ndarray:
     """Keys of each signature; two signatures within MAX_DISTANCE share at least one.
 
