@@ -47,10 +47,11 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
         for shorter in range(edits + 1):
             start, size = _segment(length - shorter, number, edits)
             for moved in range(-((edits - shorter) // 2), (edits + shorter) // 2 + 1):
-                probes.append(_key(length - shorter, number, F.substring(line, start + moved, size)))
+                key = _key(length - shorter, number, F.substring(line, start + moved, size))
+                probes.append(F.struct(key.alias("key"), F.lit(shorter == 0).alias("as_long")))
     index = lines.select(F.explode(F.array(*own)).alias("key"), F.col("line_id").alias("a")).distinct()
-    probe = lines.select(F.explode(F.array_distinct(F.array(*probes))).alias("key"), F.col("line_id").alias("b")).distinct()
-    candidates = stored(index.join(probe, "key").where("a != b")
+    probe = lines.select(F.inline(F.array_distinct(F.array(*probes))), F.col("line_id").alias("b")).distinct()
+    candidates = stored(index.join(probe, "key").where("a < b or (a != b and not as_long)")  # equally long lines meet once
                         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     texts = stored(lines.join(wanted, "line_id").groupBy("line_id").agg(F.first("line").alias("line")), "line-texts")
