@@ -69,13 +69,12 @@ def merge_exposures(spark: SparkSession, batch: DataFrame, path: str, quarantine
     stored by the ingestion day of their first load, so a day's new decisions
     rewrite only that day; a re-delivered decision is merged into the day it
     was first stored under. Rows without a root event id go to the
-    quarantine, one row per input row, stored per source file so that
-    reloading a file replaces its quarantined rows.
+    quarantine, one row per input row, stored per ingestion day and source file, so
+    that reloading a day of a file replaces just the rows quarantined from it.
     """
     tagged = batch.withColumn("source_file", F.input_file_name())
     bad = tagged.filter(F.col("root_event_id").isNull())
-    bad = bad.withColumn("source_key", F.pmod(F.xxhash64("source_file"), F.lit(1 << 20)).cast("int"))
-    write_table(bad, quarantine_path, ["source_key"], replace_partitions=True)
+    write_table(bad, quarantine_path, ["partition_date", "source_file"], replace_partitions=True)
     good = (tagged.filter(F.col("root_event_id").isNotNull())
             .groupBy(*DECISION_KEY).agg(F.min("partition_date").alias("partition_date"))
             .withColumn(FIRST_INGEST_DAY, F.col("partition_date")))
