@@ -114,19 +114,19 @@ def welch_t_test(df: DataFrame, value: str, group: str, by: Sequence[str] = (),
                  conf: float = 0.95) -> DataFrame:
     """Two-sided, unpaired, unequal-variance t-test of ``value`` between the groups.
 
-    NULL values are dropped. The first group is the smaller name and the
-    difference is first minus second. A set of rows that does not have exactly
-    two groups, has a group with fewer than two values, or has zero standard
-    error gets ``status = 'invalid'`` and NULL test statistics. One output row
-    per combination of ``by``.
+    NULL values are dropped, and a group without values does not count. The first
+    group is the smaller name and the difference is first minus second. A set of
+    rows that has a group with fewer than two values or zero standard error gets
+    ``status = 'invalid'`` and NULL test statistics; one that does not have exactly
+    two groups has NULL names, counts and means as well. One output row per
+    combination of ``by``, also where all values are NULL.
     """
     by = list(by)
-    per_group = (df.filter(F.col(value).isNotNull())
-                 .groupBy(*by, group)
+    per_group = (df.groupBy(*by, group)
                  .agg(F.count(value).alias("n"), F.avg(F.col(value).cast("double")).alias("m"),
                       F.var_samp(F.col(value).cast("double")).alias("v")))
-    summary = F.struct(F.col(group).alias("g"), "n", "m", "v")
-    pairs = per_group.groupBy(*by).agg(F.count(F.lit(1)).alias("_groups"),
+    summary = F.when(F.col("n") > 0, F.struct(F.col(group).alias("g"), "n", "m", "v"))
+    pairs = per_group.groupBy(*by).agg(F.count(summary).alias("_groups"),
                                        F.min(summary).alias("_a"), F.max(summary).alias("_b"))
     two = F.col("_groups") == 2
     a = F.col("_a.v") / F.col("_a.n")
@@ -135,11 +135,11 @@ def welch_t_test(df: DataFrame, value: str, group: str, by: Sequence[str] = (),
     valid = two & (F.col("_a.n") >= 2) & (F.col("_b.n") >= 2) & se.isNotNull() & (se > 0)
     out = pairs.select(
         *by,
-        F.col("_a.g").alias("group_first"),
+        F.when(two, F.col("_a.g")).alias("group_first"),
         F.when(two, F.col("_b.g")).alias("group_second"),
-        F.col("_a.n").alias("n_first"),
+        F.when(two, F.col("_a.n")).alias("n_first"),
         F.when(two, F.col("_b.n")).alias("n_second"),
-        F.col("_a.m").alias("mean_first"),
+        F.when(two, F.col("_a.m")).alias("mean_first"),
         F.when(two, F.col("_b.m")).alias("mean_second"),
         F.when(valid, F.col("_a.m") - F.col("_b.m")).alias("_diff"),
         F.when(valid, se).alias("_se"),
