@@ -48,12 +48,35 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The table at ``path``, or ``None`` when nothing has been written there yet."""
+    """The table at ``path``, or ``None`` when it is absent or was written without rows.
+
+    A table that cannot be read is an error, never taken for an absent one.
+    """
+    files, location = _file_system(spark, path)
+    if not files.exists(location):
+        return None
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
+
+def _file_system(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def newest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The largest numbered subfolder of ``path`` that was written completely, below ``before`` if given."""
+    files, location = _file_system(spark, path)
+    if not files.exists(location):
         return None
+    versions = [int(status.getPath().getName()) for status in files.listStatus(location)
+                if status.getPath().getName().isdigit() and files.exists(status.getPath().suffix("/_SUCCESS"))]
+    return max((version for version in versions if before is None or version < before), default=None)
 
 
 def key_bucket(key: Sequence[str], buckets: int):
@@ -68,12 +91,16 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, partition_col:
     ``batch`` must carry ``partition_col``. The rows of the partitions it
     touches are unioned with it, reduced by ``combine`` (which must give the
     same result when a batch is applied twice) and written back over those
-    partitions only. Returns the whole table read back.
+    partitions only. Stored partitions outside the batch's smallest and largest
+    value are not read. Returns the whole table read back.
     """
     existing = read_if_exists(spark, path)
     rows = batch
     if existing is not None:
         touched = batch.select(partition_col).distinct()
+        low, high = touched.agg(F.min(partition_col), F.max(partition_col)).first()
+        if low is not None and not touched.filter(F.col(partition_col).isNull()).head(1):
+            existing = existing.filter(F.col(partition_col).between(F.lit(low), F.lit(high)))
         current = existing.join(touched, partition_col, "left_semi")
         current = current.select(*[c for c in batch.columns if c in existing.columns])
         rows = current.unionByName(batch, allowMissingColumns=True)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.relational import null_safe_semi_join
-from ..session import shared_root
 from ..sources.schemas import SCHEMAS
-from ..sources.sinks import read_if_exists, write_table
+from ..sources.sinks import newest_version, read_if_exists, write_table
 
 BATCH = "_batch"
 SOURCE = "_source"
@@ -46,20 +45,27 @@ def accumulated(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return df.select(*like.columns)
 
 
-def replace_rows(spark: SparkSession, path: str, fresh: DataFrame, keys: Sequence[str], affected: DataFrame) -> None:
+def current_result(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version of a stream's result, of a batch earlier than ``before`` if given."""
+    version = newest_version(spark, path, before)
+    return None if version is None else spark.read.parquet(f"{path}/{version}")
+
+
+def replace_rows(spark: SparkSession, path: str, fresh: DataFrame, keys: Sequence[str], affected: DataFrame,
+                 batch_id: int) -> None:
     """Replaces the result rows of the ``affected`` keys by ``fresh`` rows.
 
-    Rows of affected keys that no longer have a result disappear. The merged
-    table is checkpointed before it overwrites the old one, which it reads.
+    Rows of affected keys that no longer have a result disappear. Each batch
+    writes a version of its own from the one before it, so a batch that stops
+    while writing leaves the last result whole and is repeated from there.
     """
-    old = read_if_exists(spark, path)
+    old = current_result(spark, path, batch_id)
     if old is None:
         merged = fresh
     else:
         kept = null_safe_semi_join(old, affected, keys, "left_anti")
         merged = kept.select(*fresh.columns).unionByName(fresh)
-    shared_root(spark)
-    write_table(merged.checkpoint(eager=True), path)
+    write_table(merged, f"{path}/{batch_id}")
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:

@@ -13,9 +13,9 @@ from ..plans import experiment as X
 from ..plans import paywall as P
 from ..plans import recognition as G
 from ..sources.schemas import CONVERSIONS, PAGEVIEWS, SITE_MESSAGES
-from ..sources.sinks import key_bucket, read_if_exists, write_table
+from ..sources.sinks import key_bucket, write_table
 from ..sources.tables import date_in_range
-from .incremental import SOURCE, accumulate, accumulated, landing_stream, replace_rows, run_until_caught_up, \
+from .incremental import SOURCE, accumulate, accumulated, current_result, landing_stream, replace_rows, run_until_caught_up, \
     tagged_union
 
 DAY_KEYS = ["view_day"]
@@ -66,10 +66,10 @@ def daily_pageview_stream(spark: SparkSession, landing_dir: str, state_dir: str,
         touched = rows.select("view_week", "view_day").distinct()
         seen = accumulated(spark, p["views"], rows).join(touched, ["view_week", "view_day"], "left_semi")
         days = touched.select("view_day")
-        replace_rows(spark, p["result"], daily_pageview_counts(seen), DAY_KEYS, days)
+        replace_rows(spark, p["result"], daily_pageview_counts(seen), DAY_KEYS, days, batch_id)
 
     run_until_caught_up(landing_stream(spark, landing_dir, "pageviews", max_files), p["checkpoint"], handle)
-    return spark.read.parquet(p["result"]).select("view_day", "views", "visitors", "logged_in_users")
+    return current_result(spark, p["result"]).select("view_day", "views", "visitors", "logged_in_users")
 
 
 # ---------------------------------------------------------------------------
@@ -104,12 +104,12 @@ def paywall_daily_conversion_stream(spark: SparkSession, landing_dir: str, state
                      .drop("day", "week"))
         all_orders = accumulated(spark, p["orders"], orders)
         fresh = P.daily_barrier_conversion(day_views, all_orders, start, end, barrier)
-        replace_rows(spark, p["result"], fresh, ["day"], days)
+        replace_rows(spark, p["result"], fresh, ["day"], days, batch_id)
 
     stream = tagged_union({"pageviews": landing_stream(spark, landing_dir, "pageviews", max_files),
                            "conversions": landing_stream(spark, landing_dir, "conversions", max_files)})
     run_until_caught_up(stream, p["checkpoint"], handle)
-    return spark.read.parquet(p["result"]).select("day", "users", "converters").orderBy("day")
+    return current_result(spark, p["result"]).select("day", "users", "converters").orderBy("day")
 
 
 # ---------------------------------------------------------------------------
@@ -153,13 +153,13 @@ def experiment_daily_visitors_stream(spark: SparkSession, landing_dir: str, stat
         scoped = null_safe_semi_join(exposed, day_visitors, ["visitor_id"])
         clean = X.clean_views(scoped, orders)
         fresh = X.daily_visitors(clean).join(days, "view_day", "left_semi").select("variant", "view_day", "visitors")
-        replace_rows(spark, p["result"], fresh, ["view_day"], days)
+        replace_rows(spark, p["result"], fresh, ["view_day"], days, batch_id)
 
     stream = tagged_union({"pageviews": landing_stream(spark, landing_dir, "pageviews", max_files),
                            "exposures": landing_stream(spark, landing_dir, "exposures", max_files),
                            "conversions": landing_stream(spark, landing_dir, "conversions", max_files)})
     run_until_caught_up(stream, p["checkpoint"], handle)
-    return spark.read.parquet(p["result"]).select("variant", "view_day", "visitors").orderBy("variant", "view_day")
+    return current_result(spark, p["result"]).select("variant", "view_day", "visitors").orderBy("variant", "view_day")
 
 
 # ---------------------------------------------------------------------------
@@ -183,8 +183,7 @@ def banner_interactions_stream(spark: SparkSession, devices: DataFrame, landing_
         cookie = G.cookie_messages(batch.select(*cols), since, keyword)
         accumulate(cookie, p["messages"], batch_id)
         messages = accumulated(spark, p["messages"], cookie)
-        first = read_if_exists(spark, p["result"]) is None
-        touched = devs.select("_bucket").distinct() if first else \
+        touched = devs.select("_bucket").distinct() if batch_id == 0 else \
             cookie.select(key_bucket(["device_id"], buckets).alias("_bucket")).distinct()
         scope = devs.join(touched, "_bucket", "left_semi")
         msgs = messages.join(scope.select("device_id"), "device_id", "left_semi")
