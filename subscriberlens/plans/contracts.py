@@ -11,6 +11,8 @@ contract and day.
 
 from __future__ import annotations
 
+import uuid
+
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -302,7 +304,8 @@ def run_concurrent_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _benchmark_path(spark: SparkSession, tables_dir: str, table: str) -> str:
-    return f"{job_folder(spark, tables_dir, 'b2b_benchmark')}/{table}"
+    """A new place for each run's table: results that are still being read are never overwritten."""
+    return f"{job_folder(spark, tables_dir, 'b2b_benchmark')}/{table}/{uuid.uuid4().hex}"
 
 
 def run_first_contract_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
