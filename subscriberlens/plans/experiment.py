@@ -126,16 +126,17 @@ def clean_views(exposed: DataFrame, conversions: DataFrame, scope: Sequence[str]
     Equal to ``drop_contaminated(attribute_conversions(exposed, conversions))``
     but planned so that views are never multiplied by orders before the check:
     a view survives attribution exactly when its visitor has no B2C order or a
-    latest order at or after the view, so the variant check runs on views
-    joined to one row per visitor, and only views of clean visitors are then
-    paired with their orders.
+    latest order at or after the view. A variant thus survives exactly when its
+    earliest view does, so views are first reduced to one row per visitor and
+    variant, and only views of clean visitors are paired with their orders.
     """
     orders = b2c_orders(conversions)
     latest = orders.groupBy("visitor_id").agg(F.max("order_ts").alias("_latest"))
-    surviving = (exposed.join(latest, "visitor_id", "left")
-                 .filter(F.col("_latest").isNull() | (F.col("_latest") >= F.col("view_ts"))))
     keys = [*scope, "visitor_id"]
-    single = (surviving.groupBy(*keys).agg(count_distinct_with_null("variant").alias("_variants"))
+    surviving = (exposed.groupBy(*keys, "variant").agg(F.min("view_ts").alias("_earliest"))
+                 .join(latest, "visitor_id", "left")
+                 .filter(F.col("_latest").isNull() | (F.col("_latest") >= F.col("_earliest"))))
+    single = (surviving.groupBy(*keys).agg(F.count("*").alias("_variants"))
               .filter(F.col("_variants") == 1).select(*keys))
     kept = null_safe_semi_join(exposed, single, keys)
     return attribute_conversions(kept, conversions)

@@ -49,14 +49,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, written stages and job outputs.
 
-    Read from ``spark.checkpoint.dir``. If the session names none, a new
-    temporary folder is created and registered as the checkpoint folder, which
-    is only meant for local runs.
+    Read from ``spark.checkpoint.dir``. If a local session names none, a new
+    temporary folder is created and registered as the checkpoint folder. On a
+    cluster that is an error, since executors would not share it.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="subscriberlens-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -73,7 +75,7 @@ def source_tag(path: str) -> str:
     """A short stable tag of a source folder, so outputs of different sources never mix."""
     import hashlib
 
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    return hashlib.sha1((path if "://" in path else os.path.abspath(path)).encode()).hexdigest()[:12]
 
 
 def job_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
