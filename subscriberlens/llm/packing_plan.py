@@ -15,6 +15,9 @@ from collections import Counter
 
 import numpy as np
 
+#: Prices start at this power of the length, so that long pieces are placed while short ones are left to fill up.
+LONG_FIRST = 1.2
+
 
 def best_pattern(price: np.ndarray, capacity: int) -> Counter[int]:
     """Lengths of highest total price that fit ``capacity``; ``price[l]`` is the price of length l, -inf if absent."""
@@ -40,13 +43,13 @@ def best_pattern(price: np.ndarray, capacity: int) -> Counter[int]:
 def solve(demand: np.ndarray, steps: int = 250, rate: float = 0.5) -> list[tuple[Counter[int], float]]:
     """Patterns with the number of sequences for each, fractional, that pack no length more often than it occurs."""
     capacity, left = len(demand) - 1, demand.astype(np.float64)
-    lengths = np.arange(len(demand))
+    value = (np.arange(len(demand)) / capacity) ** LONG_FIRST
     weight, solution = np.ones(len(demand)), []
     for _ in range(steps):
         open_lengths = left > 0.5
         if not open_lengths.any():
             break
-        pattern = best_pattern(np.where(open_lengths, weight * lengths, -np.inf), capacity)
+        pattern = best_pattern(np.where(open_lengths, weight * value, -np.inf), capacity)
         items, times = np.array(list(pattern)), np.array(list(pattern.values()))
         most = (left[items] / times).min()
         packed = max(most * rate, min(most, 1.0))
