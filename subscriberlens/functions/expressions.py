@@ -71,6 +71,12 @@ def is_missing(c: str | Column, blank: bool = True) -> Column:
     return c.isNull() | (c == "") if blank else c.isNull()
 
 
+def is_blank(c: str | Column) -> Column:
+    """True for NULL and for text that is empty or only spaces. Never NULL."""
+    c = _col(c)
+    return c.isNull() | (F.trim(c) == "")
+
+
 WHITESPACE = " \t\n\r\f\v"
 
 

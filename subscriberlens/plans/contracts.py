@@ -11,8 +11,6 @@ contract and day.
 
 from __future__ import annotations
 
-import uuid
-
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import lower_median, round_half_up
 from ..operators.ordering import global_ntile
 from ..operators.quantiles import COUNT, IS_MEDIAN, MEASURE, VALUE, mark_lower_median
-from ..session import job_folder
+from ..session import run_folder
 from ..sources.sinks import materialize
 from ..sources.tables import scan_table
 
@@ -126,9 +124,9 @@ def first_contract_cohort(base: DataFrame, sequence: DataFrame, concurrent: Data
                           seats: DataFrame, users: DataFrame) -> DataFrame:
     """Users of each account's sole first-rank contract with active readers.
 
-    The contract is expanded through every subscription row with its id, the
-    distinct seats of those rows and the users behind them; contracts without
-    seats drop. ``next_actions`` is ``renewed`` when the account has a
+    The chosen contracts are expanded through every subscription row with their
+    id, the seats of those rows and the users behind them; contracts without
+    seats drop, and repeated seats change nothing. ``next_actions`` is ``renewed`` when the account has a
     second-rank contract of any kind, else ``cancelled``. Reader counts are
     sums of distinct values of the base row's counts.
     """
@@ -142,11 +140,9 @@ def first_contract_cohort(base: DataFrame, sequence: DataFrame, concurrent: Data
          .join(sole, "account_id", "left_semi")
          .join(renewed, "account_id", "left")
          .withColumn("next_actions", F.coalesce("next_actions", F.lit("cancelled"))))
-    members = (subscriptions.select("contract_id", "subscription_key")
-               .join(seats.select("subscription_key", "user_key").distinct(), "subscription_key")
-               .join(users.select("user_key", "user_id", "registered_ts"), "user_key")
-               .select("contract_id", "user_id", "registered_ts"))
-    expanded = b.join(members, "contract_id", "inner")
+    expanded = (b.join(subscriptions.select("contract_id", "subscription_key"), "contract_id")
+                .join(seats.select("subscription_key", "user_key"), "subscription_key")
+                .join(users.select("user_key", "user_id", "registered_ts"), "user_key"))
     return expanded.groupBy(*COHORT_KEYS).agg(*[F.sum_distinct(c).alias(c) for c in READER_COLUMNS])
 
 
@@ -303,17 +299,12 @@ def run_concurrent_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return concurrent_contracts(base, contract_sequence(subs, base))
 
 
-def _benchmark_path(spark: SparkSession, tables_dir: str, table: str) -> str:
-    """A new place for each run's table: results that are still being read are never overwritten."""
-    return f"{job_folder(spark, tables_dir, 'b2b_benchmark')}/{table}/{uuid.uuid4().hex}"
-
-
 def run_first_contract_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the benchmark sample and stores it for the engagement steps."""
     subs, metrics = _subs(spark, tables_dir)
     cohort = build_cohort(subs, metrics, scan_table(spark, tables_dir, "subscription_users"),
                           scan_table(spark, tables_dir, "users"))
-    return materialize(cohort, _benchmark_path(spark, tables_dir, "benchmark_sample"))
+    return materialize(cohort, run_folder(spark, tables_dir, "benchmark_sample"))
 
 
 def _days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,7 +315,7 @@ def _days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_contract_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-contract engagement with sketch medians, stored as the contract engagement table."""
     return materialize(contract_engagement(_days(spark, tables_dir)),
-                       _benchmark_path(spark, tables_dir, "contract_engagement"))
+                       run_folder(spark, tables_dir, "contract_engagement"))
 
 
 def run_contract_engagement_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,7 +329,7 @@ def run_engagement_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_daily_engagement_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily engagement curve with sketch medians, stored as the daily engagement table."""
     return materialize(daily_engagement_curve(_days(spark, tables_dir)),
-                       _benchmark_path(spark, tables_dir, "daily_engagement_curve"))
+                       run_folder(spark, tables_dir, "daily_engagement_curve"))
 
 
 def run_daily_engagement_curve_exact(spark: SparkSession, tables_dir: str) -> DataFrame:

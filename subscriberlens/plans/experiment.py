@@ -86,6 +86,15 @@ def b2c_orders(conversions: DataFrame) -> DataFrame:
                     "arrangement_type", "product_name", "offer_id"))
 
 
+def first_exposures(exposed: DataFrame) -> DataFrame:
+    """Each visitor's earliest exposed view per variant.
+
+    An order follows some view of a variant exactly when it follows the earliest,
+    so this is enough to find a variant's orders without pairing every view with them.
+    """
+    return exposed.groupBy("visitor_id", "variant").agg(F.min("view_ts").alias("view_ts"))
+
+
 def attribute_conversions(views: DataFrame, conversions: DataFrame, keep_prior_buyers: bool = False) -> DataFrame:
     """Attaches every B2C order of the same visitor placed at or after the view.
 

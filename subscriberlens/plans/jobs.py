@@ -1,5 +1,5 @@
 """End-to-end jobs: each reads the raw tables, writes its result tables and
-returns the headline table. Reruns overwrite the same tables.
+returns the headline table. Each run writes to a folder of its own.
 
 Shared intermediate results (the clean exposure table, the benchmark sample)
 are written once and read back, which cuts the lineage and lets every later
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import job_folder
+from ..session import run_folder
 from ..sources.sinks import materialize, write_table
 from ..sources.tables import scan_table
 from . import contracts as B
@@ -41,11 +41,12 @@ def trial_renewal(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
     pv, ex, cv, st = (scan_table(spark, tables_dir, n)
                       for n in ("pageviews", "exposures", "conversions", "user_daily_status"))
     exposed = X.exposed_views(pv, ex)
-    history = materialize(N.converter_history(X.attribute_conversions(exposed, cv), st), f"{out_dir}/converter_history")
+    history = materialize(N.converter_history(X.attribute_conversions(X.first_exposures(exposed), cv), st),
+                          f"{out_dir}/converter_history")
     transitions = N.trial_transitions(history)
     distribution = materialize(N.renewal_distribution(transitions), f"{out_dir}/renewal_distribution")
     write_table(N.top_renewal_outcomes(distribution), f"{out_dir}/top_renewal_outcomes")
-    trials = X.trial_offers(X.classify_conversions(X.clean_views(exposed, cv)))
+    trials = materialize(X.trial_offers(X.classify_conversions(X.clean_views(exposed, cv))), f"{out_dir}/trial_offers")
     write_table(N.renewal_by_offer(transitions, trials), f"{out_dir}/renewal_by_offer")
     return materialize(N.renewal_matrix(transitions, trials), f"{out_dir}/renewal_matrix")
 
@@ -78,20 +79,20 @@ def b2b_benchmark(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
 
 
 def run_experiment_readout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return experiment_readout(spark, tables_dir, job_folder(spark, tables_dir, "experiment_readout"))
+    return experiment_readout(spark, tables_dir, run_folder(spark, tables_dir, "experiment_readout"))
 
 
 def run_trial_renewal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trial_renewal(spark, tables_dir, job_folder(spark, tables_dir, "trial_renewal"))
+    return trial_renewal(spark, tables_dir, run_folder(spark, tables_dir, "trial_renewal"))
 
 
 def run_recognition_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recognition(spark, tables_dir, job_folder(spark, tables_dir, "recognition"))
+    return recognition(spark, tables_dir, run_folder(spark, tables_dir, "recognition"))
 
 
 def run_paywall_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return paywall_conversion(spark, tables_dir, job_folder(spark, tables_dir, "paywall_conversion"))
+    return paywall_conversion(spark, tables_dir, run_folder(spark, tables_dir, "paywall_conversion"))
 
 
 def run_b2b_benchmark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return b2b_benchmark(spark, tables_dir, job_folder(spark, tables_dir, "b2b_benchmark"))
+    return b2b_benchmark(spark, tables_dir, run_folder(spark, tables_dir, "b2b_benchmark"))

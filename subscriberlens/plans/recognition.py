@@ -76,29 +76,40 @@ def consent_snapshot(df: DataFrame, preferences: DataFrame, month=CONSENT_MONTH,
 
     A NULL or blank user id never matches. Each distinct status of a
     permission gives its own row (conflicting rows multiply); an unmatched row
-    keeps one row with NULL. One reduced scan of the month feeds every
-    permission.
+    keeps one row with NULL. The month is read once and gathered to one row per
+    user, which holds no more than the few distinct statuses of each permission.
     """
-    month_prefs = (scan_snapshot(preferences, "month_start", month)
-                   .filter(F.col("permission").isin(list(permissions)) & ~is_missing("user_id"))
-                   .select("user_id", "permission", "status").distinct())
-    out = df
-    for permission, column in permissions.items():
-        statuses = (month_prefs.filter(F.col("permission") == permission)
-                    .select("user_id", F.col("status").alias(column)))
-        out = out.join(statuses, "user_id", "left")
+    stored = (scan_snapshot(preferences, "month_start", month)
+              .filter(F.col("permission").isin(list(permissions)) & ~is_missing("user_id"))
+              .groupBy(_user_key().alias("_user"))
+              .agg(*[F.collect_set(F.when(F.col("permission") == p, F.struct("status"))).alias(f"_{column}")
+                     for p, column in permissions.items()]))
+    out = df.withColumn("_user", _user_key("device_id")).join(stored, "_user", "left")
+    for column in permissions.values():
+        out = (out.withColumn(column, F.explode_outer(f"_{column}")).withColumn(column, F.col(column)["status"]))
     return out.select(*df.columns, *permissions.values()).distinct()
 
 
+def _user_key(otherwise: str | None = None) -> Column:
+    """A join key of the user id. Rows without one take a key from ``otherwise``, which
+    matches no user, so that they spread over tasks instead of meeting in one."""
+    known = F.when(~is_missing("user_id"), F.concat(F.lit("user:"), "user_id"))
+    return known if otherwise is None else known.otherwise(F.concat(F.lit("none:"), otherwise))
+
+
 def profile_snapshot(df: DataFrame, status: DataFrame, day=PROFILE_DAY) -> DataFrame:
     """Adds cohort and profile fields from one status day.
 
     A blank user id can match a blank id; NULL never matches. A NULL or blank
     cohort, including no match, becomes ``anonymous``. Output rows are distinct.
     """
-    profile = (scan_snapshot(status, "status_date", day)
-               .select("user_id", "primary_cohort", "industry", "responsibility", "position").distinct())
-    out = df.join(profile, "user_id", "left")
+    def key(missing: Column) -> Column:
+        return F.when(F.col("user_id").isNotNull(), F.concat(F.lit("user:"), "user_id")).otherwise(missing)
+
+    profile = (scan_snapshot(status, "status_date", day).filter(F.col("user_id").isNotNull())
+               .select(key(F.lit(None)).alias("_user"), "primary_cohort", "industry", "responsibility", "position")
+               .distinct())
+    out = df.withColumn("_user", key(F.concat(F.lit("none:"), "device_id"))).join(profile, "_user", "left")
     return out.select(*df.columns, fill_default("primary_cohort", "anonymous", blank=True).alias("primary_cohort"),
                       "industry", "responsibility", "position").distinct()
 

@@ -7,6 +7,8 @@ variant, and follows each user's first trial to the arrangement that came next.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from . import experiment as X
 TRIAL_ARRANGEMENT = "B2C Trial"
 RENEWED_ARRANGEMENT = "B2C Trial Conversion"
 NO_CONVERSION = "No Conversion"
+ACTIVE = "Active"
+PAID_ARRANGEMENTS = (RENEWED_ARRANGEMENT, "B2C Subscription")
+CURVE_DAYS = (30, 60, 90)
 
 STATUS_COLUMNS = ["status_date", "product_type", "arrangement_type", "product_name", "product_status",
                   "product_start", "product_term", "days_to_renewal", "payment_failures", "has_cancelled"]
@@ -130,6 +135,28 @@ def renewal_matrix(transitions: DataFrame, trials: DataFrame, renewed: str = REN
         .alias("no_conversion_rate"))
 
 
+def renewal_curve(transitions: DataFrame, trials: DataFrame, daily: DataFrame,
+                  days_after: Sequence[int] = CURVE_DAYS) -> DataFrame:
+    """Per variant, offer and number of days after the trial: the share of trial users subscribed on that day.
+
+    A trial ends one calendar month after it started. ``daily`` lists subscribers'
+    products per day; a user without an active paid product on the day itself is not
+    subscribed then, but may be later. A user with two offers counts under both.
+    """
+    offers = trials.select(F.col("order_user_id").alias("user_id"), "trial_name").distinct()
+    due = (transitions.join(offers, "user_id")
+           .select("variant", "trial_name", "user_id", F.add_months("product_start", 1).alias("trial_end"),
+                   F.explode(F.array(*[F.lit(d) for d in days_after])).alias("days_after"))
+           .withColumn("status_date", F.date_add("trial_end", F.col("days_after"))))
+    subscribed = (daily.filter((F.col("product_status") == ACTIVE) & F.col("arrangement_type").isin(*PAID_ARRANGEMENTS))
+                  .select("user_id", "status_date").distinct().withColumn("subscribed", F.lit(True)))
+    return (due.join(subscribed, ["user_id", "status_date"], "left")
+            .groupBy("variant", "trial_name", "days_after")
+            .agg(F.count_distinct("user_id").alias("trial_users"),
+                 F.count_distinct(F.when(F.col("subscribed"), F.col("user_id"))).alias("subscribed_users"))
+            .withColumn("subscribed_share", safe_ratio("subscribed_users", "trial_users")))
+
+
 def renewal_welch_test(transitions: DataFrame, renewed: str = RENEWED_ARRANGEMENT) -> DataFrame:
     """Welch's t-test of the share of first trials that renewed, between the variants."""
     obs = transitions.select("variant", F.when(F.col("next_product") == renewed, F.lit(1)).otherwise(F.lit(0))
@@ -141,7 +168,8 @@ def renewal_welch_test(transitions: DataFrame, renewed: str = RENEWED_ARRANGEMEN
 # Reading the standard tables
 
 def run_converter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return converter_history(X.run_attributed_views(spark, tables_dir),
+    exposed = X.first_exposures(X.run_exposed_views(spark, tables_dir))
+    return converter_history(X.attribute_conversions(exposed, scan_table(spark, tables_dir, "conversions")),
                              scan_table(spark, tables_dir, "user_daily_status"))
 
 
@@ -165,6 +193,11 @@ def run_renewal_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return renewal_matrix(run_trial_transitions(spark, tables_dir), X.run_trial_offers(spark, tables_dir))
 
 
+def run_renewal_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return renewal_curve(run_trial_transitions(spark, tables_dir), X.run_trial_offers(spark, tables_dir),
+                         scan_table(spark, tables_dir, "subscriber_daily_status"))
+
+
 def run_renewal_welch_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return renewal_welch_test(run_trial_transitions(spark, tables_dir))
 
@@ -238,3 +271,18 @@ SELECT variant, trial_name,
 FROM by_offer WHERE next_product IN ('B2C Trial Conversion', 'No Conversion')
 GROUP BY variant, trial_name
 """
+RENEWAL_CURVE_SQL = RENEWAL_CTE + """
+, due AS (
+  SELECT DISTINCT t.variant, o.trial_name, t.user_id, d.days_after,
+         CAST(t.product_start + INTERVAL 1 MONTH AS DATE) + d.days_after AS due_day
+  FROM transitions t JOIN trial_offers o ON t.user_id = o.order_user_id, (VALUES (30), (60), (90)) d(days_after)
+)
+SELECT variant, trial_name, days_after, count(*) AS trial_users, count(*) FILTER (subscribed) AS subscribed_users,
+       count(*) FILTER (subscribed) / count(*) AS subscribed_share
+FROM (SELECT due.*, EXISTS (SELECT 1 FROM subscriber_daily_status s
+                            WHERE s.user_id = due.user_id AND s.status_date = due.due_day
+                              AND s.product_status = 'Active'
+                              AND s.arrangement_type IN ('B2C Trial Conversion', 'B2C Subscription')) AS subscribed
+      FROM due)
+GROUP BY ALL
+"""

@@ -42,6 +42,10 @@ USER_DAILY_STATUS = _schema(
     ("rfv_score", D), ("onsite_volume", D), ("onsite_frequency", D),
     ("email_volume", D), ("email_frequency", D))
 
+SUBSCRIBER_DAILY_STATUS = _schema(
+    ("user_id", S), ("status_date", DT), ("arrangement_type", S), ("product_start", DT),
+    ("product_status", S))
+
 EXPERIMENT_DEVICES = _schema(
     ("device_id", S), ("variant", S), ("device_type", S), ("user_id", S))
 
@@ -74,6 +78,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "exposures": EXPOSURES,
     "conversions": CONVERSIONS,
     "user_daily_status": USER_DAILY_STATUS,
+    "subscriber_daily_status": SUBSCRIBER_DAILY_STATUS,
     "experiment_devices": EXPERIMENT_DEVICES,
     "site_messages": SITE_MESSAGES,
     "preferences": PREFERENCES,

@@ -4,8 +4,8 @@ Tables are Parquet folders. Writes overwrite whole tables or, for partitioned
 tables, only the partitions present in the new data (dynamic partition
 overwrite), so reloading a day replaces that day. Key merges rewrite only the
 partitions their batch touches: the touched partitions are read, merged with
-the batch, checkpointed into the shared checkpoint folder (which also cuts the
-lineage back to the files about to be replaced) and written back.
+the batch and written back. Spark stages the new files and replaces the old ones
+only when all tasks are done, so a merge may read the partitions it replaces.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_root
-
 KEY_BUCKET = "key_bucket"
 
 
@@ -104,10 +102,7 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, partition_col:
         current = existing.join(touched, partition_col, "left_semi")
         current = current.select(*[c for c in batch.columns if c in existing.columns])
         rows = current.unionByName(batch, allowMissingColumns=True)
-    merged = combine(rows)
-    shared_root(spark)
-    merged = merged.checkpoint(eager=True)
-    write_table(merged, path, [partition_col], replace_partitions=True)
+    write_table(combine(rows), path, [partition_col], replace_partitions=True)
     return spark.read.parquet(path)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from subscriberlens.plans import contracts, experiment, ingest, jobs, paywall, quality, recognition, renewal
+from subscriberlens.plans import (attribution, contracts, experiment, ingest, jobs, live_contracts, paywall, quality,
+                                  recognition, renewal)
 
 from .conftest import assert_same_rows, tables_dir
 
@@ -58,6 +59,9 @@ CASES = [
     (jobs.run_experiment_readout_job, experiment.VARIANT_SUMMARY_SQL),
     (jobs.run_trial_renewal_job, renewal.RENEWAL_MATRIX_SQL),
     (jobs.run_recognition_job, recognition.USER_RECOGNITION_SQL),
+    (renewal.run_renewal_curve, renewal.RENEWAL_CURVE_SQL),
+    (attribution.run_order_source_job, attribution.ORDER_SOURCES_SQL),
+    (live_contracts.run_live_contracts_job, live_contracts.LIVE_CONTRACTS_SQL),
     (jobs.run_paywall_conversion_job, paywall.PAYWALL_DAILY_CONVERSION_SQL),
 ]
 
