@@ -6,8 +6,10 @@ meet under at least one key. Candidates are confirmed on the full shingle sets i
 three rounds. First each document is tried against the most popular one under each of
 its keys, which in a group of edited copies is the one the others come from. Then,
 only under keys where documents still belong to different components, each is tried
-against the closest one, and at last every pair within the distance, unless finer signatures of 512 bytes rule it out: they
-do so for one in 30,000 pairs of exactly 80% similarity, and for most below 70%.
+against the closest one, and at last every pair within the distance, unless finer signatures of
+512 bytes or fingerprints of the shingles rule it out. The signatures do so for one in
+30,000 pairs of exactly 80% similarity, and for most below 70%; fingerprints, which
+sets of up to 1,024 shingles have, never for a pair that reaches 80%.
 """
 
 from __future__ import annotations
@@ -20,7 +22,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subscriberlens.llm.common import read_table, stored, utf8
-from subscriberlens.llm.shingles import FINE_SIZE, MAX_DISTANCE, Shingler, chunk_keys, fine_signature, signature
+from subscriberlens.llm.shingles import (
+    FINE_SIZE,
+    MAX_DISTANCE,
+    Shingler,
+    chunk_keys,
+    fine_signature,
+    fingerprints,
+    most_shared,
+    signature,
+)
 from subscriberlens.operators.components import connected_components
 
 MIN_PERCENT = 80
@@ -77,21 +88,34 @@ def popular_partners(keys: DataFrame) -> DataFrame:
 def pairs_across(rows: DataFrame, nearest: bool) -> DataFrame:
     """Pairs a < b of different roots under one key, of similar size and within both signature distances.
 
-    ``rows`` has key, doc_id, n_shingles, signature, fine and root. With ``nearest``, each
+    ``rows`` has key, doc_id, n_shingles, signature, fine (signature, then fingerprints) and root. With ``nearest``, each
     document is paired only with the closest other one under the key. Otherwise each
     pair is given once, under the first key that it shares.
     """
 
-    def under_first_key(key: np.ndarray, doc: np.ndarray, signatures: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
-        one, other = np.concatenate([np.zeros((2, 0), np.int64), *rows], axis=1)
+    def under_first_key(key: np.ndarray, signatures: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+        one, other = both = np.concatenate([np.zeros((2, 0), np.int64), *rows], axis=1)
         keys = chunk_keys(signatures[one])
         first = keys[np.arange(len(one)), (keys == chunk_keys(signatures[other])).argmax(axis=1)]
-        return np.stack([doc[one], doc[other]])[:, first == key[one]]
+        return both[:, first == key[one]]
+
+    def may_be_linked(one: int, other: int, size: np.ndarray, prints: list[np.ndarray]) -> bool:
+        if not len(prints[one]) or not len(prints[other]):
+            return True
+        shared = most_shared(prints[one], size[one], prints[other])
+        return 100 * shared >= MIN_PERCENT * (size[one] + size[other] - shared)
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
         key, doc, size, root = (table.column(name).to_numpy() for name in ("key", "doc_id", "n_shingles", "root"))
-        signatures, fine = (np.frombuffer(b"".join(table.column(name).to_pylist()), np.uint8).reshape(len(key), -1)
-                            for name in ("signature", "fine"))
+        details = table.column("fine").to_pylist()
+        signatures, fine = (np.frombuffer(b"".join(values), np.uint8).reshape(len(key), -1)
+                            for values in (table.column("signature").to_pylist(), [x[:FINE_SIZE] for x in details]))
+        prints = [np.frombuffer(x, np.uint16, offset=FINE_SIZE) if len(x) > FINE_SIZE else () for x in details]
+
+        def linkable(rows: list[np.ndarray]) -> np.ndarray:
+            both = under_first_key(key, signatures, rows)
+            return doc[both[:, np.array([may_be_linked(one, other, size, prints) for one, other in both.T], bool)]]
+
         best, partner = np.zeros(len(key), np.int64), np.full(len(key), -1)
         found, waiting, at, step = [], [], np.arange(len(key) - 1), 1
         while len(at := at[at + step < len(key)]) and len(at := at[key[at] == key[at + step]]):
@@ -107,10 +131,10 @@ def pairs_across(rows: DataFrame, nearest: bool) -> DataFrame:
             else:
                 waiting.append(np.stack([near, near + step]))
                 if sum(x.shape[1] for x in waiting) > 100_000:
-                    found.append(under_first_key(key, doc, signatures, waiting))
+                    found.append(linkable(waiting))
                     waiting = []
             step += 1
-        found.append(under_first_key(key, doc, signatures, waiting))
+        found.append(linkable(waiting))
         paired = np.flatnonzero(partner >= 0)
         found.append(np.stack([doc[paired], doc[partner[paired]]]))
         both = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
@@ -146,6 +170,11 @@ def shingle_sets(documents: DataFrame, wanted: DataFrame, condense: Callable[[np
             .mapInArrow(gather, "doc_id long, shingles binary"))
 
 
+def fine_details(shingles: np.ndarray) -> np.ndarray:
+    """The fine signature and, behind it, the fingerprints, as bytes."""
+    return np.concatenate([fine_signature(shingles), fingerprints(shingles).view(np.uint8)])
+
+
 def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets share at least 80% of their union."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -185,7 +214,7 @@ def find_groups(documents: DataFrame) -> DataFrame:
         mixed = stored(rooted.join(rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                                    .where("low != high"), "key", "left_semi"), "mixed")
         if fine is None:  # the second round needs no others
-            fine = stored(shingle_sets(documents, mixed.select("doc_id").distinct(), fine_signature)
+            fine = stored(shingle_sets(documents, mixed.select("doc_id").distinct(), fine_details)
                           .toDF("doc_id", "fine"), "fine")
         across = stored(pairs_across(mixed.join(fine, "doc_id"), nearest), "pairs")
         links = links.unionByName(stored(confirmed(across, documents), "links"))

@@ -13,6 +13,8 @@ CHUNKS, CHUNK_SIZE, CHUNK_ERRORS = 5, 6, 2
 #: Largest number of differing values at which some chunk is sure to differ in at most CHUNK_ERRORS.
 MAX_DISTANCE = CHUNKS * (CHUNK_ERRORS + 1) - 1
 FINE_SIZE = 512
+#: Sets of at most so many shingles also get fingerprints.
+FINGERPRINT_SETS = 1024
 _MAX_WORDS = 1_000_000
 
 
@@ -70,6 +72,20 @@ def fine_signature(shingles: np.ndarray) -> np.ndarray:
     return (_mixed(least) >> np.uint64(56)).astype(np.uint8)
 
 
+def fingerprints(shingles: np.ndarray) -> np.ndarray:
+    """Ascending distinct 16-bit ends of the hashes; none for a set of more than FINGERPRINT_SETS."""
+    return np.unique(shingles.astype(np.uint16)) if len(shingles) <= FINGERPRINT_SETS else np.empty(0, np.uint16)
+
+
+def most_shared(one: np.ndarray, size: int, other: np.ndarray) -> int:
+    """Upper bound of the shingles that two sets share, by their fingerprints and the first set's size.
+
+    Shared shingles have shared fingerprints, and no more of them fall together than
+    in the whole first set.
+    """
+    return len(np.intersect1d(one, other, assume_unique=True)) + size - len(one)
+
+
 def chunk_keys(signatures: np.ndarray) -> np.ndarray:
     """Keys of each signature; two signatures within MAX_DISTANCE share at least one.
 

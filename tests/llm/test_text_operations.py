@@ -23,6 +23,7 @@ from subscriberlens.llm import (
 from subscriberlens.llm.common import stored
 from subscriberlens.llm.huffman import code_lengths, codebook, pack, unpack
 from subscriberlens.llm.packing_plan import plan
+from subscriberlens.llm.shingles import FINGERPRINT_SETS, fingerprints, most_shared
 from subscriberlens.llm.tokenization import read_vocabulary, tokenizer_file
 
 SCHEMA = "doc_id long, text string, root string"
@@ -91,6 +92,17 @@ def test_packing_plan_uses_each_piece_once():
     assert (rows[:, 4] + rows[:, 3]).max() <= 1.01 * (histogram * np.arange(101)).sum() / 100
 
 
+def test_fingerprints_never_rule_out_shared_shingles():
+    rng = np.random.default_rng(3)
+    hashes = rng.integers(0, 1 << 63, 3000, np.uint64)
+    hashes[1::2] = hashes[::2] ^ np.uint64(1 << 40)  # distinct shingles with equal fingerprints
+    for size in (1, 40, 700, FINGERPRINT_SETS):
+        one, other = (rng.choice(hashes, size, replace=False) for _ in range(2))
+        shared = len(np.intersect1d(one, other))
+        assert shared <= most_shared(fingerprints(one), size, fingerprints(other)) <= size
+    assert not len(fingerprints(hashes))
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, rows = random.Random(4), [*ODD, (6, "ONE", None)]
     for family in range(12):
