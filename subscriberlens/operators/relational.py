@@ -31,16 +31,6 @@ def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*seen)
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Projects and removes duplicate rows; NULLs compare equal."""
-    return df.select(*cols).distinct()
-
-
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition on ``keys`` in which NULL matches NULL."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def null_safe_semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """Semi (or anti) join on ``keys`` in which NULL matches NULL.
 
@@ -98,22 +88,6 @@ def exists_flag(left: DataFrame, right: DataFrame, on: Sequence[str], name: str)
     return left.join(keys, list(on), "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
-def interval_join(spans: DataFrame, facts: DataFrame, on: Sequence[str], ts: str, start: str, end: str,
-                  inclusive: tuple[bool, bool] = (True, True), how: str = "inner") -> DataFrame:
-    """Equi-join on ``on`` plus ``start <= ts <= end`` (ends strict if asked).
-
-    The equality keys hash-partition both sides and the range is a residual
-    filter inside the join, so no pairs outside the key are formed. NULL bounds
-    fail the predicate.
-    """
-    lo = facts[ts] >= spans[start] if inclusive[0] else facts[ts] > spans[start]
-    hi = facts[ts] <= spans[end] if inclusive[1] else facts[ts] < spans[end]
-    cond = reduce(lambda a, b: a & b, [spans[k] == facts[k] for k in on]) & lo & hi
-    joined = spans.join(facts, cond, how)
-    return joined.select(*[spans[c] for c in spans.columns],
-                         *[facts[c] for c in facts.columns if c not in on])
-
-
 def join_after(left: DataFrame, right: DataFrame, on: str, left_ts: str, right_ts: str) -> DataFrame:
     """Left join, then keep unmatched rows and every match at or after the left time.
 
@@ -135,12 +109,6 @@ def semi_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return left.join(right.select(*on), list(on), "left_semi")
 
 
-def bridge_join(left: DataFrame, bridge: DataFrame, right: DataFrame,
-                left_key: str, right_key: str) -> DataFrame:
-    """Many-to-many expansion through a bridge table of (left_key, right_key) pairs."""
-    return left.join(bridge, left_key, "inner").join(right, right_key, "inner")
-
-
 def sum_all(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sums every non-key column, skipping NULL; an all-NULL group gives 0."""
     by = list(by)
@@ -153,16 +121,6 @@ def pivot_wider(df: DataFrame, ids: Sequence[str], names_from: str, values_from:
     return df.groupBy(*ids).pivot(names_from, list(values)).agg(F.first(values_from))
 
 
-def window_count(df: DataFrame, by: Sequence[str], name: str = "n") -> DataFrame:
-    """Attaches the group's row count."""
-    return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*by)))
-
-
-def window_sum(df: DataFrame, by: Sequence[str], col: str, name: str) -> DataFrame:
-    """Attaches the group total of ``col`` (whole group, no running frame)."""
-    return df.withColumn(name, F.sum(col).over(Window.partitionBy(*by)))
-
-
 def attach_group_count_distinct(df: DataFrame, by: Sequence[str], col: str, name: str,
                                 count_null: bool = True) -> DataFrame:
     """Attaches each group's distinct count of ``col`` by aggregating and joining back.
