@@ -1,11 +1,13 @@
 """Removing lines that repeat across documents, small edits included.
 
-Equal lines are found by hash. Lines that differ by up to ``edits`` characters are
-found by a segment join: a line is cut into edits + 1 segments, so one of them is
-untouched in every line within that distance. Segments are indexed with the line's
-length; other lines probe the index with their substrings at the few positions where the
-segment can have moved. Shared segments make candidates, and a banded edit
-distance decides. Everything runs on Spark's own functions.
+Equal lines are found by hash. The edits that two lines may differ by grow with their
+length, one for every 20 characters, up to ``edits``. Such lines are found by a
+segment join: of edits + 1 segments of the shorter line, one is untouched in the other,
+with as many edits before it as there are segments before it. Segments are therefore
+cut at fixed distances from the nearer end of the line, and the other line is probed at the few places
+where they can have moved. Under each shared segment, lines are first compared with the one that
+shares segments with most others; then all lines that are still not linked. A banded
+edit distance decides. Everything runs on Spark's own functions.
 """
 
 from __future__ import annotations
@@ -16,7 +18,9 @@ from pyspark.sql import functions as F
 from subscriberlens.llm.common import read_table, stored
 from subscriberlens.operators.components import connected_components
 
-EDITS, MIN_CHARS = 1, 32
+EDITS, MIN_CHARS, CHARS_PER_EDIT = 4, 32, 20
+#: Lines from one of these lengths up to the next have segments of one size.
+LENGTHS = (40, 60, 80, 120, 180, 270, 400)
 
 
 def long_lines(documents: DataFrame, min_chars: int) -> DataFrame:
@@ -27,36 +31,82 @@ def long_lines(documents: DataFrame, min_chars: int) -> DataFrame:
         "line_id", F.xxhash64("line"))
 
 
-def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start and size of a segment of a line of the given length; the last takes the remainder."""
-    size = F.floor(length / (edits + 1)).cast("int")
-    return size * number + 1, (length - size * number if number == edits else size).cast("int")
+def _allowed(length: Column, edits: int) -> Column:
+    """The edits by which a line of the given length may differ from a longer one."""
+    return F.least(F.lit(edits), F.greatest(F.lit(1), F.floor(length / CHARS_PER_EDIT))).cast("int")
 
 
-def _key(length: Column, number: int, piece: Column) -> Column:
-    return F.xxhash64(length, F.lit(number), piece)
+def _segments(edits: int) -> Column:
+    """Hashes of the segments of ``line``, of ``size`` characters, at all places where they can have moved."""
+    found = []
+    for number in range(edits + 1):
+        from_end = number > edits // 2
+        start = F.char_length("line") - F.col("size") * (edits + 1 - number) if from_end else F.col("size") * number
+        room = edits - number if from_end else number
+        for moved in range(-room, room + 1):
+            piece = F.substring(F.col("line"), (start + 1 + moved).cast("int"), F.col("size"))
+            found.append(F.struct(F.xxhash64("low", F.lit(number), piece).alias("key"), F.lit(moved == 0).alias("unmoved")))
+    return F.array(*found)
 
 
-def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs a < b of ids of different lines within ``edits`` insertions, deletions and substitutions."""
-    line, length = F.col("line"), F.char_length("line")
-    own, probes = [], []
-    for number in range(edits + 1):
-        start, size = _segment(length, number, edits)
-        own.append(_key(length, number, F.substring(line, start, size)))
-        for shorter in range(edits + 1):
-            start, size = _segment(length - shorter, number, edits)
-            for moved in range(-((edits - shorter) // 2), (edits + shorter) // 2 + 1):
-                key = _key(length - shorter, number, F.substring(line, start + moved, size))
-                probes.append(F.struct(key.alias("key"), F.lit(shorter == 0).alias("as_long")))
-    index = lines.select(F.explode(F.array(*own)).alias("key"), F.col("line_id").alias("a")).distinct()
-    probe = lines.select(F.inline(F.array_distinct(F.array(*probes))), F.col("line_id").alias("b")).distinct()
-    candidates = stored(index.join(probe, "key").where("a < b or (a != b and not as_long)")  # equally long lines meet once
-                        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = stored(lines.join(wanted, "line_id").groupBy("line_id").agg(F.first("line").alias("line")), "line-texts")
-    return (candidates.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-            .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
+def segment_keys(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """Keys of the segments of each line: key, line_id, own (a segment of the line itself, not a place to probe).
+
+    Two lines within the edits that the shorter one allows share a key that is the shorter one's own. A line
+    little longer than the least length of its segment size is also probed for segments of the size below.
+    """
+    lengths = [min_chars, *(x for x in LENGTHS if x > min_chars)]
+    length, low, below = F.char_length("line"), F.lit(min_chars), F.lit(None).cast("int")
+    for before, least in zip(lengths, lengths[1:]):
+        low, below = F.when(length >= least, least).otherwise(low), F.when(length >= least, before).otherwise(below)
+    sized = (lines.select("line_id", "line", low.alias("_low"), below.alias("_below"))
+             .select("line_id", "line", F.explode(F.when(
+                 F.char_length("line") < F.col("_low") + _allowed(F.col("_below"), edits), F.array("_low", "_below"))
+                 .otherwise(F.array("_low"))).alias("low"), "_low")
+             .withColumn("allowed", _allowed(F.col("low"), edits))
+             .withColumn("size", F.floor(F.col("low") / (F.col("allowed") + 1)).cast("int")))
+    segments = F.when(F.col("allowed") == edits, _segments(edits))
+    for fewer in range(1, edits):
+        segments = segments.when(F.col("allowed") == fewer, _segments(fewer))
+    return (sized.select("line_id", (F.col("low") == F.col("_low")).alias("_own"), F.inline(segments))
+            .select("key", "line_id", (F.col("_own") & F.col("unmoved")).alias("own")))
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """The pairs a, b whose lines are within the edits that the shorter one allows."""
+    shorter = F.least(F.char_length("line_a"), F.char_length("line_b"))
+    return (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+            .where(F.levenshtein("line_a", "line_b", edits).between(0, _allowed(shorter, edits))).select("a", "b"))
+
+
+def pairs_across(keys: DataFrame) -> DataFrame:
+    """Pairs a < b of lines under one key that belong to different roots."""
+    own = keys.where("own").select("key", F.col("line_id").alias("a"), F.col("root").alias("root_a"))
+    other = keys.select("key", F.col("line_id").alias("b"), F.col("root").alias("root_b"), F.col("own").alias("own_b"))
+    return (own.join(other, "key").where("root_a != root_b and (a < b or not own_b)")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """Links a, b between ids of different lines; they join the same lines as all pairs within the allowed edits do."""
+    every = segment_keys(lines, edits, min_chars)
+    shared = (every.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
+                                       F.count("*").alias("sharers"), F.max("own").alias("owned"))
+              .where("low != high and owned").select("key", "sharers"))
+    keys = stored(every.join(shared, "key").groupBy("key", "line_id").agg(
+        F.max("own").alias("own"), F.first("sharers").alias("sharers")), "line-keys")
+    texts = stored(lines.join(keys.select("line_id").distinct(), "line_id").groupBy("line_id").agg(
+        F.first("line").alias("line")), "line-texts")
+    popularity = keys.groupBy("line_id").agg(F.sum("sharers").alias("popularity"))
+    most = keys.join(popularity, "line_id").groupBy("key").agg(
+        F.max_by("line_id", F.struct("popularity", "line_id")).alias("b"))
+    popular = keys.join(most, "key").where("line_id != b").select(F.col("line_id").alias("a"), "b").distinct()
+    links = stored(confirmed(popular, texts, edits), "line-links")
+    rooted = (keys.join(connected_components(links), F.col("line_id") == F.col("node"), "left")
+              .select("key", "line_id", "own", F.coalesce("root", "line_id").alias("root")))
+    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    across = pairs_across(stored(rooted.join(mixed, "key", "left_semi"), "line-mixed"))
+    return links.unionByName(stored(confirmed(across, texts, edits), "line-links"))
 
 
 def deduplicate_lines(documents: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -68,7 +118,7 @@ def deduplicate_lines(documents: DataFrame, edits: int = EDITS, min_chars: int =
     nor compared. Rows that share an id each keep the lines that the id keeps.
     """
     lines = long_lines(documents, min_chars)
-    classes = connected_components(similar_lines(lines, edits)).select(F.col("node").alias("line_id"), "root")
+    classes = connected_components(similar_lines(lines, edits, min_chars)).select(F.col("node").alias("line_id"), "root")
     placed = lines.select("doc_id", "at", "line_id").join(classes, "line_id", "left").select(
         "doc_id", "at", "line_id", F.coalesce("root", "line_id").alias("root"))
     repeated = (placed.groupBy("root").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))

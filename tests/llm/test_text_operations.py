@@ -138,6 +138,42 @@ def test_line_dedup_removes_later_and_slightly_edited_lines(spark):
     assert {x.doc_id for x in line_dedup.drop_repeated_lines(table(spark, rows)).collect()} == set(wanted) - {12, 14}
 
 
+def test_line_links_equal_brute_force(spark):
+    rng = random.Random(7)
+
+    def edited(line, n):
+        for _ in range(n):
+            at, kind = rng.randrange(len(line)), rng.randrange(3)
+            line = line[:at] + rng.choice("xyz") * (kind > 0) + line[at + (kind < 2):]
+        return line
+
+    def distance(one, other):
+        row = list(range(len(other) + 1))
+        for i, x in enumerate(one, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(other, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    texts = set()
+    for length in (33, 39, 41, 58, 61, 79, 82, 119, 121, 182):
+        line = prose(rng, 60)[:length - 1] + "."
+        texts |= {line, *(edited(line, n) for n in (1, 2, 3, 4, 5, 6) for _ in range(2))}
+    texts = sorted(x for x in (x.strip(" ") for x in texts) if len(x) >= 32)
+    root = {x: x for x in texts}
+    for one in texts:
+        for other in texts:
+            near = abs(len(one) - len(other)) <= 4 and root[one] != root[other]
+            if near and distance(one, other) <= min(4, max(1, min(len(one), len(other)) // 20)):
+                old, new = root[one], root[other]
+                root = {x: new if r == old else r for x, r in root.items()}
+    first = {}
+    for i, x in enumerate(texts):
+        first.setdefault(root[x], i)
+    found = line_dedup.deduplicate_lines(table(spark, [(i, x, None) for i, x in enumerate(texts)])).where("n_removed = 0")
+    assert {row.doc_id for row in found.collect()} == set(first.values())
+
+
 def test_secret_spans_equal_a_plain_scan_and_add_novel_values(spark):
     # All credentials here are made up for the test.
     texts = ["é password: hunter2x", "API-KEY = x; api_key='abc.def/1' token=abc", "AKIA" + "Z9" * 9 + " AKIAZ", "f" * 23, "x" + "0a" * 12,
