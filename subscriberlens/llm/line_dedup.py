@@ -19,16 +19,22 @@ from subscriberlens.llm.common import read_table, stored
 from subscriberlens.operators.components import connected_components
 
 EDITS, MIN_CHARS, CHARS_PER_EDIT = 4, 32, 20
+#: Shorter lines go where at least so many documents share them.
+SHORT_LINE_DOCUMENTS = 10
 #: Lines from one of these lengths up to the next have segments of one size.
 LENGTHS = (40, 60, 80, 120, 180, 270, 400)
 
 
-def long_lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """Lines of at least ``min_chars`` characters without outer spaces: doc_id, at (place in the text), line, line_id."""
+def text_lines(documents: DataFrame, min_chars: int) -> DataFrame:
+    """Lines without outer spaces: doc_id, at (place in the text), line, line_id, and long (at least ``min_chars`` characters).
+
+    Short lines without a letter are left out: they are blank, or brackets and rules that give a text its form.
+    """
     lines = documents.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("at", "line"))
-    return lines.withColumn("line", F.trim("line")).where(F.char_length("line") >= min_chars).withColumn(
-        "line_id", F.xxhash64("line"))
+    return lines.withColumn("line", F.trim("line")).withColumns(
+        {"long": F.char_length("line") >= min_chars, "line_id": F.xxhash64("line")}).where(
+        F.col("long") | F.col("line").rlike(r"\p{L}"))
 
 
 def _allowed(length: Column, edits: int) -> Column:
@@ -109,20 +115,24 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     return links.unionByName(stored(confirmed(across, texts, edits), "line-links"))
 
 
-def deduplicate_lines(documents: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def deduplicate_lines(documents: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS,
+                      short_line_documents: int = SHORT_LINE_DOCUMENTS) -> DataFrame:
     """``documents`` with repeated lines cut from ``text``, and a column ``n_removed``.
 
     Of all lines that are linked by small edits, the one in the document with the
-    smallest id, and there the first, stays. Lines shorter than ``min_chars`` stay
-    everywhere. Null texts stay null, and rows without an id are neither changed
+    smallest id, and there the first, stays. Lines shorter than ``min_chars`` are only
+    compared for equality, and go if ``short_line_documents`` documents share them. Null texts stay null, and rows without an id are neither changed
     nor compared. Rows that share an id each keep the lines that the id keeps.
     """
-    lines = long_lines(documents, min_chars)
-    classes = connected_components(similar_lines(lines, edits, min_chars)).select(F.col("node").alias("line_id"), "root")
-    placed = lines.select("doc_id", "at", "line_id").join(classes, "line_id", "left").select(
-        "doc_id", "at", "line_id", F.coalesce("root", "line_id").alias("root"))
-    repeated = (placed.groupBy("root").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
+    lines = text_lines(documents, min_chars)
+    classes = connected_components(similar_lines(lines.where("long"), edits, min_chars)).select(F.col("node").alias("line_id"), "root")
+    placed = lines.select("doc_id", "at", "line_id", "long").join(classes, "line_id", "left").select(
+        "doc_id", "at", "line_id", "long", F.coalesce("root", "line_id").alias("root"))
+    repeated = (placed.groupBy("root", "long", "doc_id").agg(F.min("at").alias("at"), F.count("*").alias("n"))
+                .groupBy("root", "long").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.sum("n").alias("n"),
+                                             F.count("*").alias("documents"))
+                .where(F.when(F.col("long"), F.col("n") > 1).otherwise(F.col("documents") >= short_line_documents))
+                .select("root", "first"))
     removed = (placed.join(repeated, "root").where(F.struct("doc_id", "at") != F.col("first"))
                .groupBy("doc_id").agg(F.collect_set(F.xxhash64("at", "line_id")).alias("_removed")))
     removed = removed.withColumnRenamed("doc_id", "_doc_id")

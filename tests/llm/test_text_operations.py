@@ -138,6 +138,12 @@ def test_line_dedup_removes_later_and_slightly_edited_lines(spark):
     assert {x.doc_id for x in line_dedup.drop_repeated_lines(table(spark, rows)).collect()} == set(wanted) - {12, 14}
 
 
+def test_short_lines_go_where_many_documents_share_them(spark):
+    rows = [(i, f"}}\n\n All rights reserved.\n{'rare' if i < 9 else 'other'}", None) for i in range(12)]
+    found = {row.doc_id: (row.text, row.n_removed) for row in line_dedup.deduplicate_lines(table(spark, rows)).collect()}
+    assert found == {0: (rows[0][1], 0)} | {i: (f"}}\n\n{'rare' if i < 9 else 'other'}", 1) for i in range(1, 12)}
+
+
 def test_line_links_equal_brute_force(spark):
     rng = random.Random(7)
 
