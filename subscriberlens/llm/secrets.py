@@ -27,9 +27,10 @@ HEX = re.compile(rb"[0-9a-f]{24,}")
 ASSIGN_WORDS = (b"passw", b"secret", b"token", b"api")
 KINDS = ("assign", "access", "hex")
 #: A value of 16 or more characters within 40 characters after a sensitive word.
-SENSITIVE_WORDS = (b"auth", b"bearer", b"credential", b"private", b"key", b"pwd", b"session", b"signature")
+SENSITIVE_WORDS = (b"auth", b"bearer", b"credential", b"private", b"key", b"pwd", b"session", b"signature",
+                   b"password", b"passwd", b"secret", b"token")
 SENSITIVE = re.compile(
-    rb"(?:" + b"|".join(SENSITIVE_WORDS) + rb")[^\n]{0,40}?[\s:=\"']([A-Za-z0-9+/_=-]{16,})", re.IGNORECASE)
+    rb"(?:" + b"|".join(SENSITIVE_WORDS) + rb")(?=[^\n]{0,40}?[\s:=\"'>]([A-Za-z0-9+/_=-]{16,}))", re.IGNORECASE)
 _IS_HEX = np.zeros(256, bool)
 _IS_HEX[np.frombuffer(b"0123456789abcdef", np.uint8)] = True
 
@@ -55,11 +56,14 @@ def base_spans(text: bytes, lower: bytes) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: bytes, lower: bytes, taken: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Values with letters and digits near a sensitive word, clear of the spans already taken."""
+    """Values with letters and digits near a sensitive word, clear of the spans already taken.
+
+    Of values with one end, as in ``secret SESSION_NAME=value``, the one behind the last word counts.
+    """
     if not any(word in lower for word in SENSITIVE_WORDS):
         return []
-    found = [m.span(1) for m in SENSITIVE.finditer(text)]
-    return [(a, b) for a, b in found if re.search(rb"[0-9]", text[a:b]) and re.search(rb"[A-Za-z]", text[a:b])
+    found = {m.end(1): m.start(1) for m in SENSITIVE.finditer(text)}
+    return [(a, b) for b, a in found.items() if re.search(rb"[0-9]", text[a:b]) and re.search(rb"[A-Za-z]", text[a:b])
             and not any(a < end and start < b for start, _, end in taken)]
 
 

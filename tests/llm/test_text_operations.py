@@ -195,6 +195,16 @@ def test_secret_spans_equal_a_plain_scan_and_add_novel_values(spark):
     assert [x[1] for x in found[8]] == ["novel"]
 
 
+@pytest.mark.parametrize("form", [
+    "GITHUB_TOKEN_CI={}", "SECRET_PROD={}", "client_secret_value: {}", "--password {}", 'password => "{}"',
+    "<password>{}</password>", "secret SESSION_IDENTIFIER={}"])
+def test_values_behind_longer_names_are_candidates(form):
+    value = "kJ8vQ2xZ7wR4tN6mB1cY5"  # made up for the test
+    text = form.format(value).encode()
+    at = text.index(value.encode())
+    assert secrets.candidates(text, text.lower(), secrets.base_spans(text, text.lower())) == [(at, at + len(value))]
+
+
 def test_leaks_need_question_and_answer(spark):
     item = "Which river runs past the old stone mill? The quiet northern river does so."
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "Wholly other words about bread and garden music.")], "item_id long, text string")
