@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import is_blank
-from ..session import run_folder
+from ..sources.runs import new_run
 from ..sources.sinks import materialize
 from ..sources.tables import scan_table
 
@@ -55,7 +55,8 @@ def order_sources(pageviews: DataFrame, conversions: DataFrame) -> DataFrame:
 def run_order_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes and returns the credited sources of every B2C order."""
     credited = order_sources(scan_table(spark, tables_dir, "pageviews"), scan_table(spark, tables_dir, "conversions"))
-    return materialize(credited, run_folder(spark, tables_dir, "order_sources"))
+    with new_run(spark, tables_dir, "order_sources") as folder:
+        return materialize(credited, f"{folder}/order_sources")
 
 
 ORDER_SOURCES_SQL = """

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from ..functions.expressions import lower_median, round_half_up
 from ..operators.ordering import global_ntile
 from ..operators.quantiles import COUNT, IS_MEDIAN, MEASURE, VALUE, mark_lower_median
-from ..session import run_folder
+from ..sources.runs import current_run, files_state, new_run
 from ..sources.sinks import materialize
-from ..sources.tables import scan_table
+from ..sources.tables import scan_table, table_path
 
 AGENCY_CATEGORY = "Agency"
 AGENCY_AFTER = "2020-04-01"
@@ -35,6 +35,8 @@ EXCLUDED_PREFIXES = ("BD-", "SVC-")
 # Contract id prefix -> contract type; any other prefix has no type.
 CONTRACT_TYPES = (("CORE", "CORE"), ("Trial", "Trial"))
 B2B_SEGMENT = "B2B"
+SAMPLE_JOB = "benchmark_sample"
+SAMPLE_TABLES = ("subscriptions", "subscription_metrics", "subscription_users", "users")
 MAX_DAYS = 365
 TILES = 20
 
@@ -299,23 +301,36 @@ def run_concurrent_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return concurrent_contracts(base, contract_sequence(subs, base))
 
 
+def _sample_sources(spark: SparkSession, tables_dir: str) -> int:
+    return files_state(spark, [table_path(tables_dir, n) for n in SAMPLE_TABLES])
+
+
 def run_first_contract_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the benchmark sample and stores it for the engagement steps."""
+    made_from = _sample_sources(spark, tables_dir)
     subs, metrics = _subs(spark, tables_dir)
     cohort = build_cohort(subs, metrics, scan_table(spark, tables_dir, "subscription_users"),
                           scan_table(spark, tables_dir, "users"))
-    return materialize(cohort, run_folder(spark, tables_dir, "benchmark_sample"))
+    with new_run(spark, tables_dir, SAMPLE_JOB, made_from) as folder:
+        return materialize(cohort, f"{folder}/benchmark_sample")
+
+
+def benchmark_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored benchmark sample, built anew if there is none or the licence tables have changed since."""
+    run = current_run(spark, tables_dir, SAMPLE_JOB)
+    if run and run.made_from == _sample_sources(spark, tables_dir):
+        return spark.read.parquet(f"{run.folder}/benchmark_sample")
+    return run_first_contract_cohort(spark, tables_dir)
 
 
 def _days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return engagement_days(run_first_contract_cohort(spark, tables_dir),
-                           scan_table(spark, tables_dir, "user_daily_status"))
+    return engagement_days(benchmark_sample(spark, tables_dir), scan_table(spark, tables_dir, "user_daily_status"))
 
 
 def run_contract_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-contract engagement with sketch medians, stored as the contract engagement table."""
-    return materialize(contract_engagement(_days(spark, tables_dir)),
-                       run_folder(spark, tables_dir, "contract_engagement"))
+    with new_run(spark, tables_dir, "contract_engagement") as folder:
+        return materialize(contract_engagement(_days(spark, tables_dir)), f"{folder}/contract_engagement")
 
 
 def run_contract_engagement_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,8 +343,8 @@ def run_engagement_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_daily_engagement_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily engagement curve with sketch medians, stored as the daily engagement table."""
-    return materialize(daily_engagement_curve(_days(spark, tables_dir)),
-                       run_folder(spark, tables_dir, "daily_engagement_curve"))
+    with new_run(spark, tables_dir, "daily_engagement_curve") as folder:
+        return materialize(daily_engagement_curve(_days(spark, tables_dir)), f"{folder}/daily_engagement_curve")
 
 
 def run_daily_engagement_curve_exact(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ value counts as one more distinct value (``count_null=True``), which makes
 
 from __future__ import annotations
 
+from decimal import Decimal
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,25 +130,30 @@ def drop_contaminated(df: DataFrame, unit: str = "visitor_id", variant: str = "v
     return null_safe_semi_join(df, single, keys)
 
 
-def clean_views(exposed: DataFrame, conversions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Attributed views of units seen in exactly one variant.
+def clean_visitors(exposed: DataFrame, conversions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Units with views of exactly one variant that attribution keeps, and that ``variant``.
 
-    Equal to ``drop_contaminated(attribute_conversions(exposed, conversions))``
-    but planned so that views are never multiplied by orders before the check:
-    a view survives attribution exactly when its visitor has no B2C order or a
-    latest order at or after the view. A variant thus survives exactly when its
-    earliest view does, so views are first reduced to one row per visitor and
-    variant, and only views of clean visitors are paired with their orders.
+    A view survives attribution exactly when its visitor has no B2C order or a
+    latest order at or after the view, so a variant survives exactly when its
+    earliest view does, and one row per visitor and variant is enough.
     """
-    orders = b2c_orders(conversions)
-    latest = orders.groupBy("visitor_id").agg(F.max("order_ts").alias("_latest"))
+    latest = b2c_orders(conversions).groupBy("visitor_id").agg(F.max("order_ts").alias("_latest"))
     keys = [*scope, "visitor_id"]
     surviving = (exposed.groupBy(*keys, "variant").agg(F.min("view_ts").alias("_earliest"))
                  .join(latest, "visitor_id", "left")
                  .filter(F.col("_latest").isNull() | (F.col("_latest") >= F.col("_earliest"))))
-    single = (surviving.groupBy(*keys).agg(F.count("*").alias("_variants"))
-              .filter(F.col("_variants") == 1).select(*keys))
-    kept = null_safe_semi_join(exposed, single, keys)
+    return (surviving.groupBy(*keys).agg(F.count("*").alias("_variants"), F.min("variant").alias("variant"))
+            .filter(F.col("_variants") == 1).drop("_variants"))
+
+
+def clean_views(exposed: DataFrame, conversions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Attributed views of units seen in exactly one variant.
+
+    Equal to ``drop_contaminated(attribute_conversions(exposed, conversions))``
+    but planned so that views are never multiplied by orders before the check:
+    only views of clean visitors are paired with their orders.
+    """
+    kept = null_safe_semi_join(exposed, clean_visitors(exposed, conversions, scope), [*scope, "visitor_id"])
     return attribute_conversions(kept, conversions)
 
 
@@ -171,16 +177,27 @@ def daily_visitors(clean: DataFrame, count_null: bool = True) -> DataFrame:
             .orderBy("variant", "view_day"))
 
 
-def first_touch_cohorts(clean: DataFrame, exclude: str = EXCLUDED_COHORT) -> DataFrame:
+def first_views_by_cohort(views: DataFrame) -> DataFrame:
+    """Per visitor, variant and cohort: time of the first view, and its place among all views.
+
+    ``first_seen`` puts view time and event id into one number. Numbers are
+    combined in place while rows are hashed, so no task sorts the views, and a
+    visitor with a tenth of them leaves each task as a few rows.
+    """
+    place = (F.unix_micros("view_ts").cast("decimal(17,0)") * F.lit(Decimal(2 ** 64)) + F.col("event_id")).cast("decimal(38,0)")
+    return views.groupBy("visitor_id", "variant", "cohort").agg(
+        F.min("view_ts").alias("view_ts"), F.min(place).alias("first_seen"))
+
+
+def first_touch_cohorts(first_views: DataFrame, exclude: str = EXCLUDED_COHORT) -> DataFrame:
     """Visitors per variant by the cohort of their first exposed view.
 
-    The first view is the smallest view day, then view time, then event id,
-    found by a ``min`` over a struct, which aggregates partially instead of
-    sorting a visitor's rows in one task. The excluded cohort and NULL are
-    dropped after counting; case and space variants are their own cohorts.
+    ``first_views`` are the ``first_views_by_cohort`` of clean visitors; the first
+    view is the earliest, then the one with the smallest event id. The excluded
+    cohort and NULL are dropped after counting; case and space variants are their own
+    cohorts.
     """
-    first = (clean.groupBy("variant", "visitor_id")
-             .agg(F.min(F.struct("view_day", "view_ts", "event_id", "cohort")).alias("_first")))
+    first = first_views.groupBy("variant", "visitor_id").agg(F.min(F.struct("first_seen", "cohort")).alias("_first"))
     counts = (first.groupBy("variant", F.col("_first.cohort").alias("cohort"))
               .agg(F.count(F.lit(1)).alias("visitors")))
     return counts.filter(F.col("cohort").isNotNull() & (F.col("cohort") != exclude))
@@ -360,7 +377,9 @@ def run_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_first_touch_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return first_touch_cohorts(run_clean_views(spark, tables_dir))
+    pv, ex, cv = _inputs(spark, tables_dir)
+    first = first_views_by_cohort(exposed_views(pv, ex))
+    return first_touch_cohorts(null_safe_semi_join(first, clean_visitors(first, cv), ["visitor_id", "variant"]))
 
 
 def run_daily_conversion_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,28 +7,27 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import is_blank
 from ..operators.components import connected_components
-from ..session import run_folder
+from ..sources.runs import new_run
 from ..sources.sinks import materialize
 from ..sources.tables import scan_table
 
 
-def persons(pageviews: DataFrame, conversions: DataFrame, devices: DataFrame) -> DataFrame:
+def persons(pageviews: DataFrame, conversions: DataFrame, devices: DataFrame, folder: str) -> DataFrame:
     """Per identifier: the person it belongs to and how many identifiers that person has.
 
     Identifiers that stand in one row belong together, and so does everything
     connected through them. ``person_id`` is the person's smallest ``kind:id``.
     Blank and missing ids identify nobody. Rows are reduced to distinct pairs
-    before they are linked, so a busy browser counts once per user id.
+    before they are linked, so a busy browser counts once per user id, and stored under ``folder``.
     """
     def pairs(df: DataFrame, kind: str, column: str) -> DataFrame:
         user = F.when(~is_blank("user_id"), F.concat(F.lit("user:"), "user_id"))
         return df.select(F.concat(F.lit(f"{kind}:"), F.col(column).cast("string")).alias("a"), user.alias("b")).distinct()
 
-    spark = pageviews.sparkSession
     links = materialize(
         pairs(pageviews, "visitor", "visitor_id").unionByName(pairs(conversions, "visitor", "visitor_id"))
         .unionByName(pairs(devices, "device", "device_id")).distinct(),
-        run_folder(spark, "links", "persons"))
+        f"{folder}/links")
     nodes = (links.select(F.explode(F.array("a", "b")).alias("node")).filter(F.col("node").isNotNull()).distinct())
     members = (nodes.join(connected_components(links), "node", "left")
                .select("node", F.coalesce("root", "node").alias("person_id")))
@@ -41,5 +40,6 @@ def persons(pageviews: DataFrame, conversions: DataFrame, devices: DataFrame) ->
 
 def run_person_identity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes and returns the person of every identifier."""
-    found = persons(*(scan_table(spark, tables_dir, n) for n in ("pageviews", "conversions", "experiment_devices")))
-    return materialize(found, run_folder(spark, tables_dir, "persons"))
+    tables = [scan_table(spark, tables_dir, n) for n in ("pageviews", "conversions", "experiment_devices")]
+    with new_run(spark, tables_dir, "persons") as folder:
+        return materialize(persons(*tables, folder), f"{folder}/persons")

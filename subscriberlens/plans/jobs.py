@@ -1,5 +1,6 @@
 """End-to-end jobs: each reads the raw tables, writes its result tables and
-returns the headline table. Each run writes to a folder of its own.
+returns the headline table. A rerun replaces the tables; ``sources.runs.job_table``
+reads those of the current run.
 
 Shared intermediate results (the clean exposure table, the benchmark sample)
 are written once and read back, which cuts the lineage and lets every later
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import run_folder
+from ..sources.runs import new_run
 from ..sources.sinks import materialize, write_table
 from ..sources.tables import scan_table
 from . import contracts as B
@@ -27,7 +28,7 @@ def experiment_readout(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     clean = materialize(X.clean_views(X.exposed_views(pv, ex), cv), f"{out_dir}/clean_views")
     classified = X.classify_conversions(clean)
     write_table(X.daily_visitors(clean), f"{out_dir}/daily_visitors")
-    write_table(X.first_touch_cohorts(clean), f"{out_dir}/first_touch_cohorts")
+    write_table(X.first_touch_cohorts(X.first_views_by_cohort(clean)), f"{out_dir}/first_touch_cohorts")
     write_table(X.daily_conversion_rate(clean), f"{out_dir}/daily_conversion_rate")
     write_table(X.conversions_by_type(classified), f"{out_dir}/conversions_by_type")
     write_table(X.conversion_rate_by_type(clean), f"{out_dir}/conversion_rate_by_type")
@@ -79,20 +80,25 @@ def b2b_benchmark(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
 
 
 def run_experiment_readout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return experiment_readout(spark, tables_dir, run_folder(spark, tables_dir, "experiment_readout"))
+    with new_run(spark, tables_dir, "experiment_readout") as folder:
+        return experiment_readout(spark, tables_dir, folder)
 
 
 def run_trial_renewal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trial_renewal(spark, tables_dir, run_folder(spark, tables_dir, "trial_renewal"))
+    with new_run(spark, tables_dir, "trial_renewal") as folder:
+        return trial_renewal(spark, tables_dir, folder)
 
 
 def run_recognition_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recognition(spark, tables_dir, run_folder(spark, tables_dir, "recognition"))
+    with new_run(spark, tables_dir, "recognition") as folder:
+        return recognition(spark, tables_dir, folder)
 
 
 def run_paywall_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return paywall_conversion(spark, tables_dir, run_folder(spark, tables_dir, "paywall_conversion"))
+    with new_run(spark, tables_dir, "paywall_conversion") as folder:
+        return paywall_conversion(spark, tables_dir, folder)
 
 
 def run_b2b_benchmark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return b2b_benchmark(spark, tables_dir, run_folder(spark, tables_dir, "b2b_benchmark"))
+    with new_run(spark, tables_dir, "b2b_benchmark") as folder:
+        return b2b_benchmark(spark, tables_dir, folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.quantiles import lower_medians
-from ..session import run_folder
+from ..sources.runs import new_run
 from ..sources.sinks import materialize
 from ..sources.tables import scan_table
 from . import contracts as B
@@ -77,10 +77,10 @@ def run_live_contracts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     subscriptions, seats, users, status = (scan_table(spark, tables_dir, n) for n in (
         "subscriptions", "subscription_users", "users", "user_daily_status"))
     contracts, readers = running_contracts(subscriptions, seats, users)
-    folder = run_folder(spark, tables_dir, "live_contracts")
-    benchmark = materialize(B.run_contract_engagement_exact(spark, tables_dir)
-                            .select("next_actions", "median_rfv_score"), f"{folder}/benchmark")
-    return materialize(live_contracts(contracts, readers, status, benchmark), f"{folder}/contracts")
+    with new_run(spark, tables_dir, "live_contracts") as folder:
+        benchmark = materialize(B.run_contract_engagement_exact(spark, tables_dir)
+                                .select("next_actions", "median_rfv_score"), f"{folder}/benchmark")
+        return materialize(live_contracts(contracts, readers, status, benchmark), f"{folder}/contracts")
 
 
 LIVE_CONTRACTS_SQL = f"""

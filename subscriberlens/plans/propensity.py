@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import run_folder
+from ..sources.runs import new_run
 from ..sources.sinks import materialize
 from ..sources.tables import scan_table
 
@@ -68,7 +68,7 @@ def order_probabilities(pageviews: DataFrame, conversions: DataFrame, folder: st
 
 def run_paywall_propensity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes and returns the order probability of every visit to score."""
-    folder = run_folder(spark, tables_dir, "paywall_propensity")
-    scores = order_probabilities(scan_table(spark, tables_dir, "pageviews"),
-                                 scan_table(spark, tables_dir, "conversions"), folder)
-    return materialize(scores, f"{folder}/scores")
+    with new_run(spark, tables_dir, "paywall_propensity") as folder:
+        scores = order_probabilities(scan_table(spark, tables_dir, "pageviews"),
+                                     scan_table(spark, tables_dir, "conversions"), folder)
+        return materialize(scores, f"{folder}/scores")

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -82,8 +81,3 @@ def source_tag(path: str) -> str:
 def job_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
     """Where ``job`` writes its tables for the source folder ``tables_dir``."""
     return output_path(spark, "jobs", source_tag(tables_dir), job)
-
-
-def run_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """A new folder for one run of ``job``, so that no run overwrites a result still being read."""
-    return f"{job_folder(spark, tables_dir, job)}/{uuid.uuid4().hex}"

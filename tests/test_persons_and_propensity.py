@@ -8,7 +8,6 @@ import math
 import pytest
 
 from subscriberlens.plans import attribution, identity, propensity
-from subscriberlens.session import run_folder
 from subscriberlens.sources.tables import scan_table
 
 from .conftest import tables_dir
@@ -36,13 +35,13 @@ def test_persons_equal_merged_links(spark, folder):
     assert len(found) == len({(r.kind, r.id) for r in found})
 
 
-def test_long_chain_is_one_person(spark):
+def test_long_chain_is_one_person(spark, tmp_path):
     n = 40
     views = spark.createDataFrame([(i, f"u:{i + d}") for i in range(n) for d in (0, 1)] + [(None, " "), (None, None)],
                                   "visitor_id long, user_id string")
     none = spark.createDataFrame([], "visitor_id long, user_id string")
     devices = spark.createDataFrame([("d", "")], "device_id string, user_id string")
-    rows = identity.persons(views, none, devices).collect()
+    rows = identity.persons(views, none, devices, str(tmp_path)).collect()
     assert {(r.person_id, r.identifiers) for r in rows} == {("device:d", 1), ("user:u:0", 2 * n + 1)}
     assert {r.id for r in rows if r.kind == "user"} == {f"u:{i}" for i in range(n + 1)}
 
@@ -76,9 +75,9 @@ def test_order_probabilities_beat_the_order_share(spark):
     assert loss <= 0.99 * -(share * math.log(share) + (1 - share) * math.log(1 - share))
 
 
-def test_without_earlier_orders_all_visits_score_alike(spark):
+def test_without_earlier_orders_all_visits_score_alike(spark, tmp_path):
     views = scan_table(spark, tables_dir("sf0.001"), "pageviews")
     orders = scan_table(spark, tables_dir("sf0.001"), "conversions").limit(0)
-    scores = propensity.order_probabilities(views, orders, run_folder(spark, "built", "propensity"))
+    scores = propensity.order_probabilities(views, orders, str(tmp_path))
     assert scores.select("order_probability").distinct().count() == 1
     assert 0 < scores.first().order_probability < 0.01

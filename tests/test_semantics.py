@@ -208,7 +208,7 @@ def test_visitor_counts_and_first_touch(spark, experiment_frames):
     exposed, cv = experiment_frames
     counts = {r.visitor_id: (r.views, r.variants, r.contaminated) for r in X.visitor_variant_counts(exposed).collect()}
     assert counts[4] == (2, 2, True) and counts[8] == (2, 1, False)
-    cohorts = X.first_touch_cohorts(X.clean_views(exposed, cv)).collect()
+    cohorts = X.first_touch_cohorts(X.first_views_by_cohort(X.clean_views(exposed, cv))).collect()
     assert {(r.variant, r.cohort): r.visitors for r in cohorts} == {("A", "anonymous"): 3, ("B", "anonymous"): 4}
 
 
