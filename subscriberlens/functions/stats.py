@@ -35,7 +35,7 @@ def _regularized_beta(x: Column, a: Column, b: Column) -> Column:
                      x.cast("double"), a.cast("double"), b.cast("double")).cast("double")
 
 
-def _log_gamma(x: Column) -> Column:
+def log_gamma(x: Column) -> Column:
     return F.reflect(F.lit(_GAMMA), F.lit("logGamma"), x.cast("double")).cast("double")
 
 
@@ -87,7 +87,7 @@ def _t_quantile_steps(df: DataFrame, out: str, dfc: str, prob: float, steps: int
     # six steps reach a relative error near 1e-12 for df from 1 to 1e6.
     guess = (F.lit(z) + (z ** 3 + z) / (4 * nu) + (5 * z ** 5 + 16 * z ** 3 + 3 * z) / (96 * nu * nu)
              + (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / (384 * nu * nu * nu))
-    log_norm = (_log_gamma((nu + 1) / 2) - _log_gamma(nu / 2)) - 0.5 * F.log(nu * math.pi)
+    log_norm = (log_gamma((nu + 1) / 2) - log_gamma(nu / 2)) - 0.5 * F.log(nu * math.pi)
     df = df.withColumn("_tq_lognorm", log_norm).withColumn(out, guess)
     tail = 1.0 - prob
     for _ in range(steps):

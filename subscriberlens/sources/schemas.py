@@ -33,6 +33,8 @@ CONVERSIONS = _schema(
     ("product_name", S), ("offer_id", S), ("subscription_id", L),
     ("subscription_start", DT), ("cancelled_same_day", B), ("number_of_periods", I))
 
+ORDER_ARRIVALS = _schema(("order_id", L), ("partition_date", DT))
+
 USER_DAILY_STATUS = _schema(
     ("user_id", S), ("status_date", DT), ("product_type", S), ("arrangement_type", S),
     ("product_start", DT), ("product_name", S), ("product_status", S), ("product_term", S),
@@ -77,6 +79,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "pageviews": PAGEVIEWS,
     "exposures": EXPOSURES,
     "conversions": CONVERSIONS,
+    "order_arrivals": ORDER_ARRIVALS,
     "user_daily_status": USER_DAILY_STATUS,
     "subscriber_daily_status": SUBSCRIBER_DAILY_STATUS,
     "experiment_devices": EXPERIMENT_DEVICES,

@@ -64,3 +64,9 @@ def date_in_range(col: str | Column, start, end, whole_days: bool = True) -> Col
         return F.to_date(c).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     return c.between(F.lit(start).cast("date").cast("timestamp"),
                      F.lit(end).cast("date").cast("timestamp"))
+
+
+def calendar(spark: SparkSession, start: str, end: str, name: str) -> DataFrame:
+    """Every day from ``start`` to ``end``, both included, as the column ``name``."""
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    return spark.range(1).select(F.explode(F.sequence(first, last)).alias(name))

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from subscriberlens.plans import (attribution, contracts, experiment, ingest, jobs, live_contracts, paywall, quality,
-                                  recognition, renewal)
+from subscriberlens.plans import (attribution, audience, contracts, experiment, funnel, history, ingest, jobs,
+                                  live_contracts, nowcast, paywall, quality, recognition, renewal, sequential)
 
 from .conftest import assert_same_rows, tables_dir
 
@@ -62,6 +62,11 @@ CASES = [
     (renewal.run_renewal_curve, renewal.RENEWAL_CURVE_SQL),
     (attribution.run_order_source_job, attribution.ORDER_SOURCES_SQL),
     (live_contracts.run_live_contracts_job, live_contracts.LIVE_CONTRACTS_SQL),
+    (history.run_user_status_periods, history.USER_STATUS_PERIODS_SQL),
+    (audience.run_trial_audience_job, audience.TRIAL_AUDIENCE_SQL),
+    (nowcast.run_order_nowcast_job, nowcast.ORDER_NOWCAST_SQL),
+    (funnel.run_paywall_order_funnel, funnel.PAYWALL_ORDER_FUNNEL_SQL),
+    (sequential.run_sequential_test, sequential.SEQUENTIAL_TEST_SQL),
     (jobs.run_paywall_conversion_job, paywall.PAYWALL_DAILY_CONVERSION_SQL),
 ]
 
