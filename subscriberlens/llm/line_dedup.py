@@ -5,13 +5,16 @@ length, one for every 20 characters, up to ``edits``. Such lines are found by a
 segment join: of edits + 1 segments of the shorter line, one is untouched in the other,
 with as many edits before it as there are segments before it. Segments are therefore
 cut at fixed distances from the nearer end of the line, and the other line is probed at the few places
-where they can have moved. Under each shared segment, lines are first compared with the one that
-shares segments with most others; then all lines that are still not linked. A banded
-edit distance decides. Everything runs on Spark's own functions.
+where they can have moved. Under each shared segment, lines are first compared with a few that
+share segments with most others; then all lines that are still not linked. Pairs whose
+lengths or letters differ too much are left out within the join; an edit distance
+decides on the others. Everything runs on Spark's own functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,10 @@ from subscriberlens.operators.components import connected_components
 EDITS, MIN_CHARS, CHARS_PER_EDIT = 4, 32, 20
 #: Shorter lines go where at least so many documents share them.
 SHORT_LINE_DOCUMENTS = 10
+#: Characters whose counts tell unlike lines apart before their edit distance is taken.
+COUNTED = "abcdefghiklmnoprstuvwy0123456789"
+#: Lines under one key that all others are compared with first.
+DELEGATES = 8
 #: Lines from one of these lengths up to the next have segments of one size.
 LENGTHS = (40, 60, 80, 120, 180, 270, 400)
 
@@ -78,40 +85,82 @@ def segment_keys(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
             .select("key", "line_id", (F.col("_own") & F.col("unmoved")).alias("own")))
 
 
+def with_counts(lines: DataFrame) -> DataFrame:
+    """``lines`` with how often each of COUNTED occurs in ``line``."""
+    return lines.withColumns({f"count_{at}": F.char_length("line") - F.char_length(F.replace("line", F.lit(character), F.lit("")))
+                              for at, character in enumerate(COUNTED)})
+
+
+def _may_match(edits: int) -> Column:
+    """Whether two lines, ``one`` and ``other``, can lie within the edits that the shorter one allows.
+
+    An edit adds a character, takes one away or does both, so it changes all counts together by two at most.
+    """
+    differences = [F.abs(F.col(f"one.count_{at}") - F.col(f"other.count_{at}")) for at in range(len(COUNTED))]
+    apart = F.abs(F.col("one.length") - F.col("other.length"))
+    allowed = _allowed(F.least("one.length", "other.length"), edits)
+    few, all_of_them = reduce(Column.__add__, differences[:3]), reduce(Column.__add__, differences)
+    return (apart <= edits) & (few <= 2 * edits) & (apart <= allowed) & (all_of_them <= 2 * allowed)
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """The pairs a, b whose lines are within the edits that the shorter one allows."""
     shorter = F.least(F.char_length("line_a"), F.char_length("line_b"))
-    return (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-            .where(F.levenshtein("line_a", "line_b", edits).between(0, _allowed(shorter, edits))).select("a", "b"))
+    # A distance beyond the edits comes as -1. Without its sign bit that is a large number, so one comparison does.
+    distance = F.levenshtein("line_a", "line_b", edits).bitwiseAND((1 << 31) - 1)
+    return (pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a")
+            .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b")), "b")
+            .where(distance <= _allowed(shorter, edits)).select("a", "b"))
 
 
-def pairs_across(keys: DataFrame) -> DataFrame:
-    """Pairs a < b of lines under one key that belong to different roots."""
-    own = keys.where("own").select("key", F.col("line_id").alias("a"), F.col("root").alias("root_a"))
-    other = keys.select("key", F.col("line_id").alias("b"), F.col("root").alias("root_b"), F.col("own").alias("own_b"))
-    return (own.join(other, "key").where("root_a != root_b and (a < b or not own_b)")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+def pairs_across(keys: DataFrame, edits: int) -> DataFrame:
+    """Pairs a < b of lines under one key that belong to different roots and may match.
+
+    ``keys`` has key, line_id, own, root, length and counts. Lines under a key meet by bands of length, so many
+    lines around one common passage are not all held against each other.
+    """
+    bands = F.array_distinct(F.array(*[F.floor((F.col("length") + moved) / (2 * edits)) for moved in (-edits, edits)]))
+    one = keys.where("own").withColumn("band", F.explode(bands)).alias("one")
+    other = keys.withColumn("band", F.floor(F.col("length") / (2 * edits))).alias("other")
+    apart = (F.col("one.root") != F.col("other.root")) & (
+        (F.col("one.line_id") < F.col("other.line_id")) | ~F.col("other.own"))
+    return (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.band") == F.col("other.band")) & apart & _may_match(edits))
+            .select(F.least("one.line_id", "other.line_id").alias("a"), F.greatest("one.line_id", "other.line_id").alias("b"))
+            .distinct())
+
+
+def pairs_with_delegates(keys: DataFrame, edits: int) -> DataFrame:
+    """Pairs a, b of each line and up to DELEGATES others under each of its keys that may match.
+
+    The delegates are those that share keys with most lines. In a group of edited copies they
+    link nearly all of it, at a cost that grows with the group and not with its square.
+    """
+    popularity = keys.groupBy("line_id").agg(F.sum("sharers").alias("popularity"))
+    chosen = (keys.join(popularity, "line_id").groupBy("key", F.pmod("line_id", F.lit(DELEGATES)).alias("seat"))
+              .agg(F.max(F.struct("popularity", "line_id"))["line_id"].alias("line_id")))
+    delegates = keys.join(chosen.select("key", "line_id"), ["key", "line_id"])
+    return (keys.alias("one").join(delegates.alias("other"), (F.col("one.key") == F.col("other.key")) & (
+                F.col("one.line_id") != F.col("other.line_id")) & _may_match(edits))
+            .select(F.least("one.line_id", "other.line_id").alias("a"), F.greatest("one.line_id", "other.line_id").alias("b"))
+            .distinct())
 
 
 def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """Links a, b between ids of different lines; they join the same lines as all pairs within the allowed edits do."""
-    every = segment_keys(lines, edits, min_chars)
-    shared = (every.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
-                                       F.count("*").alias("sharers"), F.max("own").alias("owned"))
-              .where("low != high and owned").select("key", "sharers"))
-    keys = stored(every.join(shared, "key").groupBy("key", "line_id").agg(
-        F.max("own").alias("own"), F.first("sharers").alias("sharers")), "line-keys")
-    texts = stored(lines.join(keys.select("line_id").distinct(), "line_id").groupBy("line_id").agg(
-        F.first("line").alias("line")), "line-texts")
-    popularity = keys.groupBy("line_id").agg(F.sum("sharers").alias("popularity"))
-    most = keys.join(popularity, "line_id").groupBy("key").agg(
-        F.max_by("line_id", F.struct("popularity", "line_id")).alias("b"))
-    popular = keys.join(most, "key").where("line_id != b").select(F.col("line_id").alias("a"), "b").distinct()
-    links = stored(confirmed(popular, texts, edits), "line-links")
-    rooted = (keys.join(connected_components(links), F.col("line_id") == F.col("node"), "left")
-              .select("key", "line_id", "own", F.coalesce("root", "line_id").alias("root")))
+    texts = stored(lines.select("line_id", "line").distinct(), "line-texts")
+    every = segment_keys(texts, edits, min_chars)
+    # One number per key: its lines, and above them how many own it.
+    shared = (every.groupBy("key").agg(F.sum(F.when(F.col("own"), F.lit((1 << 32) + 1)).otherwise(F.lit(1))).alias("sharers"))
+              .where(f"sharers > {1 << 32} and sharers % {1 << 32} > 1"))
+    keys = every.join(shared, "key").groupBy("key", "line_id").agg(
+        F.max("own").alias("own"), F.max(F.col("sharers") % (1 << 32)).alias("sharers"))
+    counted = with_counts(texts.withColumn("length", F.char_length("line"))).drop("line")
+    keys = stored(stored(keys, "line-keys").join(counted, "line_id"), "line-keys")
+    links = stored(confirmed(pairs_with_delegates(keys, edits), texts, edits), "line-links")
+    rooted = (keys.join(connected_components(links), F.col("line_id") == F.col("node"), "left").drop("node")
+              .withColumn("root", F.coalesce("root", "line_id")))
     mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    across = pairs_across(stored(rooted.join(mixed, "key", "left_semi"), "line-mixed"))
+    across = pairs_across(stored(rooted.join(mixed, "key", "left_semi"), "line-mixed"), edits)
     return links.unionByName(stored(confirmed(across, texts, edits), "line-links"))
 
 
@@ -134,14 +183,14 @@ def deduplicate_lines(documents: DataFrame, edits: int = EDITS, min_chars: int =
                 .where(F.when(F.col("long"), F.col("n") > 1).otherwise(F.col("documents") >= short_line_documents))
                 .select("root", "first"))
     removed = (placed.join(repeated, "root").where(F.struct("doc_id", "at") != F.col("first"))
-               .groupBy("doc_id").agg(F.collect_set(F.xxhash64("at", "line_id")).alias("_removed")))
-    removed = removed.withColumnRenamed("doc_id", "_doc_id")
-    split = F.split(F.col("text").cast("string"), "\n")
-    kept = F.filter(split, lambda line, at: ~F.array_contains("_removed", F.xxhash64(at, F.xxhash64(F.trim(line)))))
-    columns = [F.when(F.col("_removed").isNull(), documents["text"]).otherwise(F.array_join(kept, "\n")).alias("text")
-               if name == "text" else documents[name] for name in documents.columns]
-    return documents.join(removed, documents["doc_id"] == F.col("_doc_id"), "left").select(
-        *columns, F.when(F.col("_removed").isNull(), 0).otherwise(F.size(split) - F.size(kept)).alias("n_removed"))
+               .groupBy("doc_id").agg(F.collect_set(F.xxhash64("at", "line_id")).alias("places")))
+    of_doc, places = removed["doc_id"], removed["places"]
+    split = F.split(documents["text"].cast("string"), "\n")
+    kept = F.filter(split, lambda line, at: ~F.array_contains(places, F.xxhash64(at, F.xxhash64(F.trim(line)))))
+    columns = [F.when(places.isNull(), documents["text"]).otherwise(F.array_join(kept, "\n")).alias("text")
+               if name == "text" else documents[name] for name in documents.columns if name != "n_removed"]
+    return documents.join(removed, documents["doc_id"] == of_doc, "left").select(
+        *columns, F.when(places.isNull(), 0).otherwise(F.size(split) - F.size(kept)).alias("n_removed"))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
