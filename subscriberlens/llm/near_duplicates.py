@@ -62,7 +62,10 @@ def with_signatures(documents: DataFrame) -> DataFrame:
 
 
 def contested_keys(classes: DataFrame) -> DataFrame:
-    """Rows of all keys that two or more classes share: key, doc_id, n_shingles, signature, sharers."""
+    """Rows of all keys that two or more classes share: key, doc_id, n_shingles, signature, sharers.
+
+    Keys meet with ids alone, and only the rows that stay get their signatures back.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,11 +73,12 @@ def contested_keys(classes: DataFrame) -> DataFrame:
             keys = chunk_keys(signatures.reshape(len(batch), -1))
             offsets = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.ListArray.from_arrays(offsets, keys.ravel())], [*batch.schema.names, "keys"])
+                [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, keys.ravel())], ["doc_id", "keys"])
 
-    keyed = classes.mapInArrow(index, "doc_id long, n_shingles long, signature binary, keys array<long>")
-    return (keyed.select(F.explode("keys").alias("key"), "doc_id", "n_shingles", "signature")
-            .withColumn("sharers", F.count("*").over(Window.partitionBy("key"))).where("sharers > 1"))
+    keyed = classes.select("doc_id", "signature").mapInArrow(index, "doc_id long, keys array<long>")
+    shared = (keyed.select(F.explode("keys").alias("key"), "doc_id")
+              .withColumn("sharers", F.count("*").over(Window.partitionBy("key"))).where("sharers > 1"))
+    return stored(shared, "shared-keys").join(classes, "doc_id").select("key", "doc_id", "n_shingles", "signature", "sharers")
 
 
 def popular_partners(keys: DataFrame) -> DataFrame:
