@@ -58,10 +58,11 @@ def count_grams(labelled: DataFrame) -> DataFrame:
 
 def weigh(documents: DataFrame, model: Contrast) -> DataFrame:
     """Per document: doc_id and the evidence that the models' difference in log-likelihood gives."""
-    broadcast = documents.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, since executors need not have this package to read a broadcast.
+    broadcast = documents.sparkSession.sparkContext.broadcast((model.gram, model.value, model.context, model.unseen))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = broadcast.value, {}
+        model, known = Contrast(*broadcast.value), {}
         for batch in batches:
             texts = [text.translate(PLAIN).split() for text in utf8(batch.column(1))]
             if len(known) > _MAX_WORDS:
@@ -102,7 +103,9 @@ def score_documents(documents: DataFrame, labels: DataFrame, calibration_rows: i
     """
     toxic = label_per_document(labels, "toxic").withColumn("fold", fold("doc_id", FOLDS)).where(
         F.col("fold") != HELD_OUT_FOLD)
-    training = documents.select("doc_id", "text").join(toxic.where(F.col("fold") != CALIBRATION_FOLD), "doc_id")
+    # The labels grow with the documents, so they are joined by key at every size and never sent to all executors.
+    training = documents.select("doc_id", "text").join(
+        toxic.where(F.col("fold") != CALIBRATION_FOLD).hint("merge"), "doc_id")
     grams = count_grams(training).orderBy("gram").toArrow()
     weighed = stored(weigh(documents, contrast(*(column.to_numpy() for column in grams.columns))), "toxicity")
     curve_rows = (weighed.join(toxic.where(F.col("fold") == CALIBRATION_FOLD), "doc_id")
