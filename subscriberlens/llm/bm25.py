@@ -36,6 +36,13 @@ class ItemIndex:
             self._items.append((item, share))
             self._bounds.append((block, np.maximum.reduceat(share, first)))
 
+    @classmethod
+    def from_state(cls, state: dict) -> ItemIndex:
+        """The index whose ``vars`` are ``state``, which holds nothing but plain values and arrays."""
+        index = cls.__new__(cls)
+        vars(index).update(state)
+        return index
+
     def search(self, words: set[bytes], threshold: float, blocks: np.ndarray | None = None) -> tuple[np.ndarray, dict[int, float]]:
         """Blocks that can hold an item of at least ``threshold``, and the items that reach it with their scores.
 

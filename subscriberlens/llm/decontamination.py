@@ -64,7 +64,8 @@ def _search(documents: DataFrame, items: list[tuple[int, bytes]], min_score: flo
     texts = [plain_words(text) for _, text in items]
     parts = [question_and_answer(text) for _, text in items]
     half = max(map(len, texts), default=1)
-    index = documents.sparkSession.sparkContext.broadcast(ItemIndex(texts))
+    # Plain values, since executors need not have this package to read a broadcast.
+    state = documents.sparkSession.sparkContext.broadcast(vars(ItemIndex(texts)))
 
     def leaks_of(words: list[bytes], index: ItemIndex) -> dict[int, tuple[float, float, float]]:
         best: dict[int, tuple[float, float, float]] = {}
@@ -78,10 +79,11 @@ def _search(documents: DataFrame, items: list[tuple[int, bytes]], min_score: flo
         return best
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = ItemIndex.from_state(state.value)
         for batch in batches:
             rows = [(doc_id, items[item][0], *values)
                     for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True)
-                    for item, values in leaks_of(plain_words(text), index.value).items()]
+                    for item, values in leaks_of(plain_words(text), index).items()]
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, kinds, strict=True)],

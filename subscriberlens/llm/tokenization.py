@@ -31,7 +31,7 @@ def tokenizer_file(name: str) -> str:
 
 
 class WordEncoder:
-    """Encodes texts to arrays of ids; strings of special tokens are plain text."""
+    """Encodes texts to arrays of ids, as the tokenizer does with a whole text."""
 
     def __init__(self, vocabulary: str, spaces_dropped: bool) -> None:
         """``vocabulary`` is the content of a tokenizers JSON file.
@@ -42,7 +42,8 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._spaces_dropped = spaces_dropped
         self._known: dict[str, bytes] = {}
@@ -75,12 +76,15 @@ class WordEncoder:
                 known[word] = known[stem] + known[word[-1]] if len(stem) < len(word) else known[stem]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        cut = [self.words(text) for text in texts]
+        """The ids of each text. One that holds a special token is encoded whole, since such a token can span words."""
+        whole = {at: np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.id_type)
+                 for at, text in enumerate(texts) if self._special.search(text)}
+        cut = [[] if at in whole else self.words(text) for at, text in enumerate(texts)]
         if len(self._known) > _MAX_WORDS:
             self._known = {}
         self._learn([word for word in set().union(*cut) if word not in self._known])
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), self.id_type) for words in cut]
+        return [whole[at] if at in whole else np.frombuffer(b"".join(map(self._known.__getitem__, words)), self.id_type)
+                for at, words in enumerate(cut)]
 
 
 def task_encoder(vocabulary: str, spaces_dropped: bool) -> WordEncoder:

@@ -1,5 +1,6 @@
 """Small built tables, with odd rows, against plain Python versions of the same results."""
 
+import pickle
 import random
 import re
 import zlib
@@ -20,6 +21,7 @@ from subscriberlens.llm import (
     token_store,
     toxicity,
 )
+from subscriberlens.llm.bm25 import ItemIndex
 from subscriberlens.llm.common import stored
 from subscriberlens.llm.huffman import code_lengths, codebook, pack, unpack
 from subscriberlens.llm.packing_plan import plan
@@ -62,7 +64,6 @@ def test_token_store_returns_ids_in_document_order(spark, tmp_path):
     token_store.write_store(stored(token_store.tokenize(table(spark, rows[::-1]), vocabulary, 1), "ids"), path, block_tokens=200)
     found = token_store.read_store(spark, path).orderBy("doc_id").collect()
     plain, start = tokenizers.Tokenizer.from_str(vocabulary), 0
-    plain.encode_special_tokens = True
     for (doc_id, text, _), row in zip(rows, found, strict=True):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 1]
         assert (row.doc_id, row.start, row.n_tokens) == (doc_id, start, len(ids))
@@ -180,6 +181,36 @@ def test_line_links_equal_brute_force(spark):
     assert {row.doc_id for row in found.collect()} == set(first.values())
 
 
+def test_numbered_notices_cost_few_comparisons(spark, monkeypatch):
+    compared, confirmed = [], line_dedup.confirmed
+
+    def counted(pairs, texts, edits):
+        compared.append(pairs.count())
+        return confirmed(pairs, texts, edits)
+
+    monkeypatch.setattr(line_dedup, "confirmed", counted)
+    numbers = random.Random(9).sample(range(10_000, 100_000), 2_000)
+    rows = [(i, f"Notice {number}: the office stays closed on Monday, please come back on any other day.", None)
+            for i, number in enumerate(numbers)]
+    found = line_dedup.deduplicate_lines(table(spark, rows)).where("n_removed = 0").collect()
+    assert [row.doc_id for row in found] == [0]
+    assert sum(compared) <= 0.05 * len(rows) * (len(rows) - 1) / 2
+
+
+def test_line_dedup_runs_on_its_own_result(spark):
+    once = line_dedup.deduplicate_lines(table(spark, [(1, "a\nb", "x"), (2, None, "y")]).withColumn("_removed", F.lit(1))
+                                        .withColumn("_doc_id", F.lit(2)))
+    again = line_dedup.deduplicate_lines(once)
+    assert again.columns == once.columns and {row.text for row in again.collect()} == {"a\nb", None}
+
+
+def test_broadcasts_hold_plain_values():
+    index = ItemIndex([[b"one", b"two"], [b"two", b"three"]])
+    sent = pickle.dumps(vars(index))
+    assert b"subscriberlens" not in sent
+    assert ItemIndex.from_state(pickle.loads(sent)).search({b"one", b"two"}, 0.9)[1] == index.search({b"one", b"two"}, 0.9)[1]
+
+
 def test_secret_spans_equal_a_plain_scan_and_add_novel_values(spark):
     # All credentials here are made up for the test.
     texts = ["é password: hunter2x", "API-KEY = x; api_key='abc.def/1' token=abc", "AKIA" + "Z9" * 9 + " AKIAZ", "f" * 23, "x" + "0a" * 12,
