@@ -1,18 +1,16 @@
-"""Main text of web pages by deducing the template that the pages of a host share.
-
-Tokens of a page are its block positions (the path of open elements) and its
-whole blocks. Tokens that occur equally often on each page of a host form an
-equivalence class. The class of tokens that occur once on every page is the
-host's template; it nests, since a token's path holds those of the elements
-around it. What stands in template blocks is boilerplate; the slots between them
-hold the content. Slots inside menus, footers, adverts, forms and comments, told
-by element and by class name, are left out.
+"""Main text of web pages by deducing the templates that the pages of a host share.
+
+Tokens of a page are its frames (named or main elements, by their path) and its text
+blocks, each in its place. Tokens that occur on the same pages of a host form an
+equivalence class. A class is valid as part of the template if it holds a frame together
+with texts inside it: wherever the frame is, those texts are. Classes nest as their frames
+do, so a notice within an article, or one of several layouts, has a class of its own. The slots
+between template texts hold what pages fill in; those of the article are the main text.
+Slots for menus, footers, adverts, forms and comments are told by element and by name.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,95 +19,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriberlens.llm.common import read_table
-from subscriberlens.llm.html_blocks import Block, blocks
+from subscriberlens.llm.html_blocks import AROUND, ARTICLE, Block, blocks
 
-MIN_PAGES = 5
-#: Elements that never hold main text, and words in class names, ids and roles that mark the like.
-CHROME_TAGS = frozenset("head title nav header footer aside form button select menu dialog".split())
-CHROME_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus "
-    "footer header menu nav navbar navigation newsletter notice pagination popup promo related respond share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split())
-_WORD = re.compile(r"[a-z]+")
+MIN_PAGES, MIN_SHARE = 5, 0.2
+#: Parts into which the pages of each host are dealt, so that no task holds a whole host.
+PARTS = 64
 
 
-def is_chrome(path: tuple[str, ...]) -> bool:
-    """Whether a block lies in a part of the page around the main text.
-
-    A header inside an article or main element belongs to the article.
-    """
-    inside = False
-    for element in path:
-        tag, _, names = element.partition(" ")
-        if tag in ("article", "main") and not CHROME_WORDS & set(_WORD.findall(names)):
-            inside = True
-        elif (tag in CHROME_TAGS and not (inside and tag == "header")) or (
-                tag not in ("html", "body") and CHROME_WORDS & set(_WORD.findall(names))):
-            return True
-    return False
-
-
-def in_article(path: tuple[str, ...]) -> bool:
-    return any(element.split(" ")[0] in ("article", "main") for element in path)
+def slots(html: str | None) -> list[Block]:
+    """Blocks that may be main text: those of the article, or without one all that no menu or the like holds."""
+    found = [block for block in blocks(html or "") if block.area != AROUND]
+    return [block for block in found if block.area == ARTICLE] or found
 
 
-def token(block: Block) -> int:
-    """Signed 64-bit hash of a whole block at its position."""
-    return xxhash.xxh3_64_intdigest("\n".join([*block.path, "", block.text])) - (1 << 63)
+def _signed(value: int) -> int:
+    return value - (1 << 63)
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """Template blocks of each host with at least ``min_pages`` pages: host, template (hashes of blocks).
+def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+    """Template texts of each host: host, template (block tokens).
 
-    Occurrence vectors are never gathered: each is summed up as the number of pages
-    and a combined hash of page and count, and tokens of one class agree in both. The
-    ``<page>`` token that every page has once leads the template's class.
+    A class counts from ``min_pages`` pages and ``min_share`` of the host's pages on. Pages with equal
+    slots are copies and count as one, so a copied article is no template. Occurrence vectors are
+    never gathered: each is summed up as the number of pages and a combined hash of them.
     """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for page, host, html in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                seen = Counter(token(block) for block in blocks(html or "") if not in_article(block.path))
-                seen[0] = 1
-                rows += [(host, key, xxhash.xxh3_64_intdigest(f"{page} {n}") - (1 << 63)) for key, n in seen.items()]
-            columns = zip(*rows, strict=True) if rows else [[]] * 3
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), kind) for c, kind in zip(columns, (pa.string(), pa.int64(), pa.int64()), strict=True)],
-                ["host", "token", "mark"])
-
-    vectors = (pages.select("page", "host", "html").mapInArrow(occurrences, "host string, token long, mark long")
-               .groupBy("host", "token").agg(F.count("*").alias("n"), F.bit_xor("mark").alias("vector"))
-               .where(F.col("n") >= min_pages))
-    classes = vectors.groupBy("host", "n", "vector").agg(F.collect_list("token").alias("template"))
-    return classes.where(F.array_contains("template", F.lit(0).cast("long"))).select("host", "template")
-
-
-def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+            rows: list[tuple[str, int, int, int]] = []
+            for host, html in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                found = slots(html)
+                if found:
+                    page = _signed(xxhash.xxh3_64_intdigest("\n".join(block.text for block in found)))
+                    tokens = {(block.frame, block.token) for block in found} | {(block.frame, 0) for block in found}
+                    rows += [(host, _signed(frame), _signed(token), page) for frame, token in tokens | {(0, 0)}]
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, kinds, strict=True)],
+                                             ["host", "frame", "token", "page"])
+
+    vectors = (pages.select("host", "html").mapInArrow(occurrences, "host string, frame long, token long, page long")
+               .distinct().groupBy("host", "frame", "token")
+               .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("page")).alias("vector")).where(F.col("n") >= min_pages))
+    whole = F.lit(_signed(0))
+    classes = (vectors.groupBy("host", "frame", "n", "vector")
+               .agg(F.max(F.col("token") == whole).alias("has_frame"),
+                    F.collect_list(F.when(F.col("token") != whole, F.col("token"))).alias("texts"))
+               .where(F.col("has_frame") & ((F.size("texts") > 0) | (F.col("frame") == whole))))
+    # The frame of the page itself is on all pages of the host, so the largest count is theirs.
+    return (classes.groupBy("host").agg(F.max("n").alias("pages"), F.collect_list(F.struct("n", "texts")).alias("classes"))
+            .select("host", F.flatten(F.transform(
+                F.filter("classes", lambda x: x["n"] >= min_share * F.col("pages")), lambda x: x["texts"])).alias("template"))
+            .where(F.size("template") > 0))
+
+
+def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """Per page: page_id, url and text, the blocks of the main text in page order, one per line.
 
-    Every row gets a row; null or empty html gives an empty text. Blocks inside an
-    article or main element are content even where all pages of a host repeat them.
-    Pages without such an element keep the slots outside the template. Rows
-    without a url are one host.
+    Every row gets a row; null or empty html gives an empty text. A paragraph that several
+    pages repeat stays, unless all pages with its frame have it. Pages without an
+    article or main element keep all slots outside menus and the like. Rows without a url are one host.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
-    templates = deduce_templates(rows.withColumn("page", F.coalesce("page_id", F.xxhash64("url", "html"))), min_pages)
+    templates = deduce_templates(rows, min_pages, min_share).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)).cast("int")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for html, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True):
-                slots = [block for block in blocks(html or "") if not is_chrome(block.path)]
-                own = [block for block in slots if in_article(block.path)]
                 fixed = set(template or ())
-                texts.append("\n".join(block.text for block in own or slots if own or token(block) not in fixed))
+                texts.append("\n".join(block.text for block in slots(html) if _signed(block.token) not in fixed))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
-        extract, "page_id long, url string, text string")
+    return rows.withColumn("part", part).join(templates, ["host", "part"], "left").select(
+        "page_id", "url", "html", "template").mapInArrow(extract, "page_id long, url string, text string")
 
 
 def run_html_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import pickle
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -257,6 +258,44 @@ def test_extraction_keeps_the_article_and_drops_the_template(spark):
     assert found == {1: "A & B\none two\nthree\nfour", 2: "", 3: ""} | {i: f"Story {i}" for i in range(10, 16)}
 
 
+def extracted(spark, pages):
+    rows = [(i, f"http://a.org/{i}", page) for i, page in enumerate(pages)]
+    found = html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [row.text for row in found.orderBy("page_id").collect()]
+
+
+def test_templates_are_found_within_articles_and_for_each_layout(spark):
+    often = "<p>A saying that some stories repeat.</p>"
+    old = "<body><article><p>Story {0}</p>{1}<div class='teaser'>Read on in print</div><p>End {0}</p></article></body>"
+    new = "<body><div class='grid'><p>From our archive</p><p>Story {0}</p>{1}</div></body>"
+    pages = [(old if i < 8 else new).format(i, often if i % 2 else "") for i in range(16)]
+    said = "\nA saying that some stories repeat."
+    assert extracted(spark, pages) == [f"Story {i}{said if i % 2 else ''}" + (f"\nEnd {i}" if i < 8 else "") for i in range(16)]
+
+
+def test_copied_pages_are_no_template(spark):
+    assert extracted(spark, ["<article><h1>One</h1><p>two</p></article>"] * 9) == ["One\ntwo"] * 9
+
+
+@pytest.mark.parametrize(("element", "kept"), [
+    ('p class="share-price"', True), ('p data-id="comment-policy"', True), ('p title="class=ad"', True), ('article class="related-news"', True),
+    ('div class="adslot"', False), ('section id="discussion"', False), ('div class="wide topbar"', False),
+    ('div class="commentList"', False), ('article class="comment"', False), ('div role="navigation"', False)])
+def test_names_tell_parts_around_the_text(element, kept):
+    page = f"<body><{element}>some text</{element.split()[0]}><p>more</p></body>"
+    assert ("some text" in [block.text for block in html_extraction.slots(page)]) == kept
+
+
+@pytest.mark.parametrize("piece", ["<div>x", "<div ", '<a title="x ', "<!--", "<script", "<p class='a", "</p>", "<b = "])
+def test_broken_pages_are_read_once(piece):
+    def seconds(size):
+        start = time.process_time()
+        html_extraction.slots(piece * (size // len(piece)))
+        return time.process_time() - start
+
+    assert seconds(1 << 20) < 10  # a page read anew for each tag would take hours
+
+
 def labelled(spark, good, poor, label):
     rng = random.Random(6)
     rows = [*ODD, *[(i, (poor if i % 4 == 0 else good)(rng), None) for i in range(10, 410)]]
