@@ -26,11 +26,27 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]{24,}")
 ASSIGN_WORDS = (b"passw", b"secret", b"token", b"api")
 KINDS = ("assign", "access", "hex")
-#: A value of 16 or more characters within 40 characters after a sensitive word.
-SENSITIVE_WORDS = (b"auth", b"bearer", b"credential", b"private", b"key", b"pwd", b"session", b"signature",
-                   b"password", b"passwd", b"secret", b"token")
-SENSITIVE = re.compile(
-    rb"(?:" + b"|".join(SENSITIVE_WORDS) + rb")(?=[^\n]{0,40}?[\s:=\"'>]([A-Za-z0-9+/_=-]{16,}))", re.IGNORECASE)
+#: Words before a value on its line that make it worth measuring.
+SENSITIVE = re.compile(rb"auth|bearer|credential|private|key|pwd|session|signature|passw|secret|token", re.IGNORECASE)
+SENSITIVE_BYTES = 60
+#: 16 or more characters that do not name what follows them.
+VALUE = re.compile(rb"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:==?(?![A-Za-z0-9+/_=-]))?+(?!["']?\x20*=)""")
+LETTERS = b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Parts of ordinary names in code, known to the dictionary whatever the corpus.
+NAME_PARTS = (
+    "access account action address admin application archive auth backup base block branch bucket buffer build "
+    "button cache callback category channel class client cluster code column command comment common component config "
+    "connection console container content context controller cookie count create current custom data database date default "
+    "delete device directory document domain download element email encoding environment error event "
+    "example export field file filter format function global group handler header history home host http "
+    "identifier image import index info input interface internal intl invoice item java json language "
+    "library license link list local location logger main manager master message method model module name network node "
+    "number object option order output package page parameter parent password path payment permission platform private "
+    "process product profile project property provider public query queue record region release remote report request resource "
+    "response result role root script search secret server service session setting share source status "
+    "string system table target template test text time title token type update user value version view window").split()
+#: Blank space ahead of what is measured. Without it, zstandard stores short inputs as they are.
+LEAD, LEVEL = b" " * 400, 12
 _IS_HEX = np.zeros(256, bool)
 _IS_HEX[np.frombuffer(b"0123456789abcdef", np.uint8)] = True
 
@@ -55,19 +71,29 @@ def base_spans(text: bytes, lower: bytes) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def candidates(text: bytes, lower: bytes, taken: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Values with letters and digits near a sensitive word, clear of the spans already taken.
+def candidates(text: bytes, taken: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Values of letters for the most part behind a sensitive word on their line, clear of the spans already taken."""
+    found, reach, place = [], 0, 0
+    for match in VALUE.finditer(text):
+        start, end = match.span()
+        while place < len(taken) and taken[place][0] < end:
+            reach, place = max(reach, taken[place][2]), place + 1
+        before = text[max(start - SENSITIVE_BYTES, 0):start].rpartition(b"\n")[2]
+        if reach <= start and SENSITIVE.search(before) and 2 * len(match[0].translate(None, LETTERS)) <= end - start:
+            found.append((start, end))
+    return found
 
-    Of values with one end, as in ``secret SESSION_NAME=value``, the one behind the last word counts.
-    """
-    if not any(word in lower for word in SENSITIVE_WORDS):
-        return []
-    found = {m.end(1): m.start(1) for m in SENSITIVE.finditer(text)}
-    return [(a, b) for b, a in found.items() if re.search(rb"[0-9]", text[a:b]) and re.search(rb"[A-Za-z]", text[a:b])
-            and not any(a < end and start < b for start, _, end in taken)]
+
+def code_points(text: bytes, places: set[int]) -> dict[int, int]:
+    """The number of characters before each of some places in a UTF-8 text."""
+    found, at, total = {}, 0, 0
+    for place in sorted(places):
+        total += len(text[at:place].decode("utf-8", "replace"))
+        found[place], at = total, place
+    return found
 
 
-def scan(documents: DataFrame, context_bytes: int = 200) -> DataFrame:
+def scan(documents: DataFrame, context_bytes: int = 50) -> DataFrame:
     """One pass over the texts: doc_id, base spans, and candidates with what surrounds them.
 
     Positions count code points. A null text is empty.
@@ -79,11 +105,9 @@ def scan(documents: DataFrame, context_bytes: int = 200) -> DataFrame:
         for batch in batches:
             spans, maybe = [], []
             for text in utf8(batch.column(1)):
-                lower = text.lower()
-                base = base_spans(text, lower)
-                near = candidates(text, lower, base)
-                points = {at: len(text[:at].decode("utf-8", "replace")) for at in
-                          {x for start, _, end in base for x in (start, end)} | {x for pair in near for x in pair}}
+                base = base_spans(text, text.lower())
+                near = candidates(text, base)
+                points = code_points(text, {x for start, _, end in base for x in (start, end)} | {x for pair in near for x in pair})
                 spans.append([{"start": points[a], "kind": kind, "end": points[b]} for a, kind, b in base])
                 maybe.append([{"start": points[a], "end": points[b], "value": text[a:b],
                                "around": text[max(a - context_bytes, 0):a] + b" " + text[b:b + context_bytes]}
@@ -97,22 +121,24 @@ def scan(documents: DataFrame, context_bytes: int = 200) -> DataFrame:
               "candidates array<struct<start:long,end:long,value:binary,around:binary>>")
 
 
-def identifier_dictionary(scanned: DataFrame, size: int = 1 << 16) -> bytes:
-    """The identifiers that surround most candidates of the corpus, most common last, up to ``size`` bytes."""
-    words = (scanned.select(F.explode("candidates.around").alias("around"))
-             .select(F.explode(F.array_distinct(F.regexp_extract_all(
-                 F.col("around").cast("string"), F.lit("[A-Za-z_]{4,64}"), F.lit(0)))).alias("word")))
-    rows = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size // 5).collect()
-    found, total = [], 0
+def identifier_dictionary(documents: DataFrame, size: int = 1 << 16) -> bytes:
+    """Ordinary parts of names, then the words that most documents hold, alone or in identifiers, most common last, up to ``size`` bytes.
+
+    Words of one document and letters of mixed case are left out, or secrets would explain themselves.
+    """
+    words = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(
+        F.col("text").cast("string"), F.lit("[A-Z]?[a-z]{3,64}"), F.lit(0)))).alias("word"))
+    rows = words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(size // 5).collect()
+    found, total = [], len(" ".join(NAME_PARTS)) + 1
     for row in rows:
         total += len(row["word"]) + 1
         if total > size:
             break
         found.append(row["word"])
-    return " ".join(reversed(found)).encode()
+    return f"{'_'.join(NAME_PARTS)} {' '.join(reversed(found))}".encode()
 
 
-def find_secrets(documents: DataFrame, novelty: float = 0.8) -> DataFrame:
+def find_secrets(documents: DataFrame, novelty: float = 0.9) -> DataFrame:
     """Per document: doc_id and ``spans``, an array of start, kind and end in order of start.
 
     Kinds are those of the fixed patterns and ``novel``: a candidate that adds at
@@ -120,14 +146,15 @@ def find_secrets(documents: DataFrame, novelty: float = 0.8) -> DataFrame:
     gets a row; without secrets its array is empty.
     """
     scanned = stored(scan(documents), "secrets")
-    dictionary = identifier_dictionary(scanned)
+    dictionary = identifier_dictionary(documents)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         primed = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        press = zstandard.ZstdCompressor(level=3, dict_data=primed) if dictionary else zstandard.ZstdCompressor(3)
+        primed.precompute_compress(level=LEVEL)
+        press = zstandard.ZstdCompressor(level=LEVEL, dict_data=primed)
         for batch in batches:
             novel = [[{"start": x["start"], "kind": len(KINDS), "end": x["end"]} for x in row or []
-                      if len(press.compress(x["around"] + x["value"])) - len(press.compress(x["around"]))
+                      if len(press.compress(LEAD + x["around"] + x["value"])) - len(press.compress(LEAD + x["around"]))
                       >= novelty * len(x["value"])] for row in batch.column("candidates").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("base"), pa.array(novel, batch.column("base").type)],

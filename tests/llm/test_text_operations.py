@@ -234,7 +234,27 @@ def test_values_behind_longer_names_are_candidates(form):
     value = "kJ8vQ2xZ7wR4tN6mB1cY5"  # made up for the test
     text = form.format(value).encode()
     at = text.index(value.encode())
-    assert secrets.candidates(text, text.lower(), secrets.base_spans(text, text.lower())) == [(at, at + len(value))]
+    assert secrets.candidates(text, secrets.base_spans(text, text.lower())) == [(at, at + len(value))]
+
+
+def test_novelty_tells_random_values_from_names(spark):
+    # Made up for the test.
+    random_values = ["kqXvbTzmWpLrYdNsGh", "Zt7-pQ_x4Kw9/mVb2Rf", "hGwqZkPvXjRtMbNcYs=="]
+    names = ["en_US_intl_version2", "2024-01-15-10-22-33", "20240115T102233Z", "home/project/source/report", "application_default_settings"]
+    rows = [(i, f"Ask for the key or token {value} at the desk.", None) for i, value in enumerate(random_values + names)]
+    found = secrets.find_secrets(table(spark, rows)).where("size(spans) > 0").orderBy("doc_id").collect()
+    assert [row.doc_id for row in found] == [0, 1, 2]
+    assert [(row.spans[0].start, row.spans[0].end) for row in found] == [(25, 25 + len(value)) for value in random_values]
+
+
+@pytest.mark.parametrize("piece", ["é 0123456789abcdef0123456789 done\n", "token=abcdefg ", "key=key=", "secret Ab3dEf6hIj9kLm2nO "])
+def test_long_logs_take_linear_time(piece):
+    text = (piece * ((2 << 20) // len(piece))).encode()
+    start = time.process_time()
+    base = secrets.base_spans(text, text.lower())
+    near = secrets.candidates(text, base)
+    secrets.code_points(text, {x for a, _, b in base for x in (a, b)} | {x for pair in near for x in pair})
+    assert time.process_time() - start < 10
 
 
 def test_leaks_need_question_and_answer(spark):
