@@ -121,14 +121,16 @@ def scan(documents: DataFrame, context_bytes: int = 50) -> DataFrame:
               "candidates array<struct<start:long,end:long,value:binary,around:binary>>")
 
 
-def identifier_dictionary(documents: DataFrame, size: int = 1 << 16) -> bytes:
+def identifier_dictionary(documents: DataFrame, size: int = 1 << 16, min_share: float = 1e-4) -> bytes:
     """Ordinary parts of names, then the words that most documents hold, alone or in identifiers, most common last, up to ``size`` bytes.
 
+    Only words that a share of ``min_share`` of the documents hold are ranked, so few reach the driver.
     Words of one document and letters of mixed case are left out, or secrets would explain themselves.
     """
     words = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(
         F.col("text").cast("string"), F.lit("[A-Z]?[a-z]{3,64}"), F.lit(0)))).alias("word"))
-    rows = words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(size // 5).collect()
+    least = max(2, min_share * documents.count())
+    rows = words.groupBy("word").count().where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size // 5).collect()
     found, total = [], len(" ".join(NAME_PARTS)) + 1
     for row in rows:
         total += len(row["word"]) + 1
