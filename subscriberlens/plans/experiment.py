@@ -34,6 +34,11 @@ TEST_END = "2023-09-04"
 TREATMENT_VARIANT = "Variant 1"
 EXCLUDED_COHORT = "weekend"
 
+# Pairing views with orders: a visitor's views are dealt into one share for so many of its orders, up to a number
+# of shares that keeps many tasks busy.
+ORDERS_PER_SHARE = 8
+MOST_SHARES = 512
+
 # The digital-trial rule: product type, arrangement and the two trial products.
 TRIAL_PRODUCT_TYPE = "Digital"
 TRIAL_ARRANGEMENT = "B2C Trial"
@@ -96,6 +101,21 @@ def first_exposures(exposed: DataFrame) -> DataFrame:
     return exposed.groupBy("visitor_id", "variant").agg(F.min("view_ts").alias("view_ts"))
 
 
+def _spread_by_orders(views: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_share``, so that views and orders of a visitor with many orders can meet in many tasks.
+
+    Each view of such a visitor takes one share by its hash, and its orders are repeated for every share. The pairs
+    stay the same, and each task makes about ``ORDERS_PER_SHARE`` of them for every view that the visitor has.
+    """
+    many = (orders.groupBy("visitor_id").agg(F.count("*").alias("_orders")).filter(F.col("_orders") > ORDERS_PER_SHARE)
+            .select("visitor_id", F.least(F.ceil(F.col("_orders") / ORDERS_PER_SHARE), F.lit(MOST_SHARES)).alias("_shares")))
+    shares = F.coalesce("_shares", F.lit(1))
+    share = F.pmod(F.xxhash64(*[F.col(c) for c in views.columns]), shares)
+    return (views.join(many, "visitor_id", "left").select(*views.columns, share.alias("_share")),
+            orders.join(many, "visitor_id", "left").select(
+                *orders.columns, F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)).alias("_share")))
+
+
 def attribute_conversions(views: DataFrame, conversions: DataFrame, keep_prior_buyers: bool = False) -> DataFrame:
     """Attaches every B2C order of the same visitor placed at or after the view.
 
@@ -105,9 +125,9 @@ def attribute_conversions(views: DataFrame, conversions: DataFrame, keep_prior_b
     ``keep_prior_buyers=True`` the test moves into the join and such a view is
     kept as unconverted. NULL visitor ids never match.
     """
-    v = views.alias("_v")
-    o = b2c_orders(conversions).alias("_o")
-    cond = F.col("_v.visitor_id") == F.col("_o.visitor_id")
+    spread_views, spread_orders = _spread_by_orders(views, b2c_orders(conversions))
+    v, o = spread_views.alias("_v"), spread_orders.alias("_o")
+    cond = (F.col("_v.visitor_id") == F.col("_o.visitor_id")) & (F.col("_v._share") == F.col("_o._share"))
     if keep_prior_buyers:
         joined = v.join(o, cond & (F.col("_o.order_ts") >= F.col("_v.view_ts")), "left")
     else:
