@@ -12,6 +12,32 @@ PAYWALL_END = "2022-11-06"
 PAYWALL_BARRIER = "trial"
 
 
+def barrier_views(pageviews: DataFrame, start=PAYWALL_START, end=PAYWALL_END, barrier: str = PAYWALL_BARRIER) -> DataFrame:
+    """Day, visitor and visit of each view of ``barrier`` on the whole calendar days from ``start`` to ``end``."""
+    return (pageviews
+            .filter(date_in_range("view_ts", start, end, whole_days=True) & (F.col("barrier") == barrier))
+            .select(F.to_date("view_ts").alias("day"), "visitor_id", "visit_id"))
+
+
+def visit_orders(conversions: DataFrame, start=PAYWALL_START, end=PAYWALL_END) -> DataFrame:
+    """Visit and user of each B2C order with a user on the whole calendar days from ``start`` to ``end``."""
+    return (conversions
+            .filter((F.col("is_b2c") == F.lit(True)) & date_in_range("order_ts", start, end, whole_days=True)
+                    & F.col("user_id").isNotNull())
+            .select("conversion_visit_id", "user_id"))
+
+
+def daily_counts(views: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per day: distinct visitors of ``barrier_views`` and distinct users of ``visit_orders`` in the same visit."""
+    orders = orders.select(F.col("conversion_visit_id").alias("visit_id"), "user_id").distinct()
+    users = views.groupBy("day").agg(F.count_distinct("visitor_id").alias("users"))
+    converters = (views.select("day", "visit_id").distinct()
+                  .join(orders, "visit_id", "inner")
+                  .groupBy("day").agg(F.count_distinct("user_id").alias("converters")))
+    return (users.join(converters, "day", "left")
+            .select("day", "users", F.coalesce("converters", F.lit(0)).cast("long").alias("converters")))
+
+
 def daily_barrier_conversion(pageviews: DataFrame, conversions: DataFrame, start=PAYWALL_START,
                              end=PAYWALL_END, barrier: str = PAYWALL_BARRIER) -> DataFrame:
     """Per view day: distinct visitors shown ``barrier`` and distinct users who
@@ -27,21 +53,7 @@ def daily_barrier_conversion(pageviews: DataFrame, conversions: DataFrame, start
     are reduced to distinct (visit, user) pairs before the join so replayed
     rows do not multiply.
     """
-    views = (pageviews
-             .filter(date_in_range("view_ts", start, end, whole_days=True) & (F.col("barrier") == barrier))
-             .select(F.to_date("view_ts").alias("day"), "visitor_id", "visit_id"))
-    orders = (conversions
-              .filter((F.col("is_b2c") == F.lit(True)) & date_in_range("order_ts", start, end, whole_days=True)
-                      & F.col("user_id").isNotNull())
-              .select(F.col("conversion_visit_id").alias("visit_id"), "user_id")
-              .distinct())
-    users = views.groupBy("day").agg(F.count_distinct("visitor_id").alias("users"))
-    converters = (views.select("day", "visit_id").distinct()
-                  .join(orders, "visit_id", "inner")
-                  .groupBy("day").agg(F.count_distinct("user_id").alias("converters")))
-    return (users.join(converters, "day", "left")
-            .select("day", "users", F.coalesce("converters", F.lit(0)).cast("long").alias("converters"))
-            .orderBy("day"))
+    return daily_counts(barrier_views(pageviews, start, end, barrier), visit_orders(conversions, start, end)).orderBy("day")
 
 
 def run_paywall_daily_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:

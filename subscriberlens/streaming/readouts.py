@@ -82,32 +82,33 @@ def paywall_daily_conversion_stream(spark: SparkSession, landing_dir: str, state
 
     An order arriving before its views counts once the views arrive; an order
     arriving later recounts the days of its visit's views. Only views of the
-    barrier and range and B2C orders of the range with a user are kept.
+    barrier and range and B2C orders of the range with a user are kept, each once
+    a batch, with no more than the day, visit, visitor and user that are counted.
     """
     p = _paths(state_dir)
-    vcols = ["event_id", "view_ts", "visitor_id", "visit_id", "barrier"]
-    ocols = ["conversion_visit_id", "user_id", "order_ts", "is_b2c"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        views = (_rows(batch, "pageviews", vcols)
-                 .filter(date_in_range("view_ts", start, end) & (F.col("barrier") == barrier))
-                 .withColumn("day", F.to_date("view_ts")).withColumn("week", _week("day")))
-        orders = _rows(batch, "conversions", ocols).filter(
-            (F.col("is_b2c") == F.lit(True)) & date_in_range("order_ts", start, end) & F.col("user_id").isNotNull())
+        views = (_rows(batch, "pageviews", ["day", "visitor_id", "visit_id"]).distinct()
+                 .withColumn("week", _week("day")))
+        orders = _rows(batch, "conversions", ["conversion_visit_id", "user_id"]).distinct()
         accumulate(views, p["views"], batch_id, partition_by=["week"])
         accumulate(orders, p["orders"], batch_id)
         all_views = accumulated(spark, p["views"], views)
         days_of_orders = (all_views.join(orders.select(F.col("conversion_visit_id").alias("visit_id")),
                                          "visit_id", "left_semi").select("day"))
-        days = views.select("day").unionByName(days_of_orders).distinct()
-        day_views = (all_views.join(days.withColumn("week", _week("day")), ["week", "day"], "left_semi")
-                     .drop("day", "week"))
-        all_orders = accumulated(spark, p["orders"], orders)
-        fresh = P.daily_barrier_conversion(day_views, all_orders, start, end, barrier)
-        replace_rows(spark, p["result"], fresh, ["day"], days, batch_id)
-
-    stream = tagged_union({"pageviews": landing_stream(spark, landing_dir, "pageviews", max_files),
-                           "conversions": landing_stream(spark, landing_dir, "conversions", max_files)})
+        # Finding the days reads all views, and they are needed several times. There is one row for each day of the range at most.
+        days = views.select("day").unionByName(days_of_orders).distinct().persist()
+        try:
+            touched = F.broadcast(days.withColumn("week", _week("day")))
+            day_views = all_views.join(touched, ["week", "day"], "left_semi")
+            fresh = P.daily_counts(day_views, accumulated(spark, p["orders"], orders))
+            replace_rows(spark, p["result"], fresh, ["day"], days, batch_id)
+        finally:
+            days.unpersist()
+
+    views_stream = P.barrier_views(landing_stream(spark, landing_dir, "pageviews", max_files), start, end, barrier)
+    orders_stream = P.visit_orders(landing_stream(spark, landing_dir, "conversions", max_files), start, end)
+    stream = tagged_union({"pageviews": views_stream, "conversions": orders_stream})
     run_until_caught_up(stream, p["checkpoint"], handle)
     return current_result(spark, p["result"]).select("day", "users", "converters").orderBy("day")
 

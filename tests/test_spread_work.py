@@ -1,10 +1,16 @@
-"""Work on very active visitors spreads over tasks."""
+"""Work on very active visitors spreads over tasks, and streams keep no more than they count."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from subscriberlens.plans import experiment
+from subscriberlens.sources.schemas import SCHEMAS
+from subscriberlens.streaming import readouts
+
+NOON = datetime.datetime(2022, 8, 1, 12, tzinfo=datetime.timezone.utc)
 
 
 def test_a_visitor_with_many_orders_is_paired_in_many_tasks(spark):
@@ -29,3 +35,24 @@ def test_a_visitor_with_many_orders_is_paired_in_many_tasks(spark):
         [*((view, str(order)) for view in range(50) for order in range(100)), (55, "100"),
          *((view, None) for view in range(50, 60) if view != 55)], key=str)
     assert len({row.task for row in rows if row.visitor_id == 1}) > 1
+
+
+def test_paywall_stream_keeps_each_visit_once_and_only_what_it_counts(spark, tmp_path):
+    def land(table, rows):
+        schema = SCHEMAS[table]
+        spark.createDataFrame([tuple(row.get(name) for name in schema.names) for row in rows], schema).coalesce(1).write.parquet(
+            str(tmp_path / "landing" / table))
+
+    view = {"event_id": 1, "view_ts": NOON, "view_day": NOON.date(), "visitor_id": 7, "visit_id": 70, "barrier": "trial",
+            "url": "/a", "partition_date": NOON.date()}
+    land("pageviews", [view, view, view | {"event_id": 2}, view | {"event_id": 3, "visitor_id": 8, "visit_id": 80},
+                       view | {"event_id": 4, "visitor_id": 9, "barrier": "none"}])
+    order = {"order_id": 1, "conversion_visit_id": 70, "visitor_id": 7, "user_id": "u", "order_ts": NOON, "is_b2c": True}
+    land("conversions", [order, order, order | {"user_id": None}, order | {"user_id": "v", "is_b2c": False}])
+    state = str(tmp_path / "state")
+    result = readouts.paywall_daily_conversion_stream(spark, str(tmp_path / "landing"), state)
+    assert [tuple(row) for row in result.collect()] == [(NOON.date(), 2, 1)]
+    kept = spark.read.parquet(f"{state}/views")
+    assert set(kept.columns) == {"day", "visitor_id", "visit_id", "week", "_batch"}
+    assert kept.count() == 2
+    assert spark.read.parquet(f"{state}/orders").count() == 1
