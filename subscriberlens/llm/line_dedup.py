@@ -7,15 +7,18 @@ with as many edits before it as there are segments before it. Segments are there
 cut at fixed distances from the nearer end of the line, and the other line is probed at the few places
 where they can have moved. Under each shared segment, lines are first compared with a few that
 share segments with most others; then all lines that are still not linked. Pairs whose
-lengths or letters differ too much are left out within the join; an edit distance
-decides on the others. Everything runs on Spark's own functions.
+lengths or letters differ too much are left out within the join, where letters are also
+compared before and behind several cuts: copies of one text that were edited in different
+places differ on both sides of a cut between them. An edit distance decides on the
+others, for lines that are still not linked within the join as well, so that only links
+leave it. Everything runs on Spark's own functions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subscriberlens.llm.common import read_table, stored
@@ -24,8 +27,8 @@ from subscriberlens.operators.components import connected_components
 EDITS, MIN_CHARS, CHARS_PER_EDIT = 4, 32, 20
 #: Shorter lines go where at least so many documents share them.
 SHORT_LINE_DOCUMENTS = 10
-#: Characters whose counts tell unlike lines apart before their edit distance is taken.
-COUNTED = "abcdefghiklmnoprstuvwy0123456789"
+#: Parts of a line between the cuts at which letters are compared before an edit distance is taken.
+PARTS = 16
 #: Lines under one key that all others are compared with first.
 DELEGATES = 8
 #: Lines from one of these lengths up to the next have segments of one size.
@@ -85,51 +88,85 @@ def segment_keys(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
             .select("key", "line_id", (F.col("_own") & F.col("unmoved")).alias("own")))
 
 
-def with_counts(lines: DataFrame) -> DataFrame:
-    """``lines`` with how often each of COUNTED occurs in ``line``."""
-    return lines.withColumns({f"count_{at}": F.char_length("line") - F.char_length(F.replace("line", F.lit(character), F.lit("")))
-                              for at, character in enumerate(COUNTED)})
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """The keys that two or more lines share and one owns: key, line_id, own, and sharers (about how many lines)."""
+    under = Window.partitionBy("key")
+    return (keys.withColumns({"sharers": F.count("*").over(under), "_owned": F.max("own").over(under),
+                              "_low": F.min("line_id").over(under), "_high": F.max("line_id").over(under)})
+            .where("_owned and _low != _high").groupBy("key", "line_id")
+            .agg(F.max("own").alias("own"), F.max("sharers").alias("sharers")))
 
 
-def _may_match(edits: int) -> Column:
-    """Whether two lines, ``one`` and ``other``, can lie within the edits that the shorter one allows.
+def _odd_letters(text: Column) -> Column:
+    """32 bits, one for each group of characters that occurs an odd number of times."""
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), lambda bits, letter: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 32)))
 
-    An edit adds a character, takes one away or does both, so it changes all counts together by two at most.
+
+def with_cuts(lines: DataFrame, edits: int) -> DataFrame:
+    """Lines once for each band of length where a line within the edits can be: line_id, line, length, allowed (edits), band, home and cuts.
+
+    ``home`` marks the band of the line itself. cut_1, cut_2 and so on hold the odd letters before a cut and, in
+    the upper half, those behind it. The cuts follow from the band, so they are the same for all lines that
+    meet. Behind a cut, letters are taken from the end of the line, up to the least length in the band.
+    """
+    length = F.char_length("line")
+    bands = F.array_distinct(F.array(*[F.floor((length + moved) / (2 * edits)) for moved in (-edits, edits)]))
+    least = F.greatest(F.col("band") * (2 * edits) - edits, F.lit(0)).cast("int")
+    places = [F.floor(F.col("_least") * at / PARTS).cast("int") for at in range(PARTS + 1)]
+    odd = {f"_{side}_{at}": _odd_letters(F.substring(F.col("line"), places[at] + 1 + moved, places[at + 1] - places[at]))
+           for side, moved in (("head", F.lit(0)), ("tail", length - F.col("_least"))) for at in range(PARTS)}
+    parts = (lines.select("line_id", "line", length.alias("length"), F.explode(bands).alias("band"))
+             .withColumn("_least", least).withColumns(odd))
+    return parts.select("line_id", "line", "length", _allowed(F.col("length"), edits).alias("allowed"), "band", (F.floor(length / (2 * edits)) == F.col("band")).alias("home"), *[
+        reduce(Column.bitwiseXOR, [F.col(f"_head_{part}") for part in range(at)]).bitwiseXOR(F.call_function(
+            "shiftleft", reduce(Column.bitwiseXOR, [F.col(f"_tail_{part}") for part in range(at, PARTS)]), F.lit(32)))
+        .alias(f"cut_{at}") for at in range(1, PARTS)])
+
+
+def _may_match() -> Column:
+    """Whether two lines of a band, ``one`` and ``other``, can lie within the edits that the shorter one allows.
+
+    An edit adds a character, takes one away or does both, and can move another one across a cut. So it
+    changes at most two bits of each cut.
     """
-    differences = [F.abs(F.col(f"one.count_{at}") - F.col(f"other.count_{at}")) for at in range(len(COUNTED))]
     apart = F.abs(F.col("one.length") - F.col("other.length"))
-    allowed = _allowed(F.least("one.length", "other.length"), edits)
-    few, all_of_them = reduce(Column.__add__, differences[:3]), reduce(Column.__add__, differences)
-    return (apart <= edits) & (few <= 2 * edits) & (apart <= allowed) & (all_of_them <= 2 * allowed)
+    allowed = F.least("one.allowed", "other.allowed")
+    middle_first = sorted(range(1, PARTS), key=lambda at: abs(2 * at - PARTS))
+    return reduce(Column.__and__, [F.bit_count(F.col(f"one.cut_{at}").bitwiseXOR(F.col(f"other.cut_{at}"))) <= 2 * allowed
+                                   for at in middle_first], apart <= allowed)
+
+
+def _match(one: str, other: str, edits: int) -> Column:
+    """Whether two lines are within the edits that the shorter one allows."""
+    # A distance beyond the edits comes as -1. Without its sign bit that is a large number, so one comparison does.
+    distance = F.levenshtein(one, other, edits).bitwiseAND((1 << 31) - 1)
+    return distance <= _allowed(F.least(F.char_length(one), F.char_length(other)), edits)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """The pairs a, b whose lines are within the edits that the shorter one allows."""
-    shorter = F.least(F.char_length("line_a"), F.char_length("line_b"))
-    # A distance beyond the edits comes as -1. Without its sign bit that is a large number, so one comparison does.
-    distance = F.levenshtein("line_a", "line_b", edits).bitwiseAND((1 << 31) - 1)
     return (pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b")), "b")
-            .where(distance <= _allowed(shorter, edits)).select("a", "b"))
+            .where(_match("line_a", "line_b", edits)).select("a", "b"))
 
 
-def pairs_across(keys: DataFrame, edits: int) -> DataFrame:
-    """Pairs a < b of lines under one key that belong to different roots and may match.
+def links_across(keys: DataFrame, cuts: DataFrame, edits: int) -> DataFrame:
+    """Pairs a < b of lines under one key that belong to different roots and are within the allowed edits.
 
-    ``keys`` has key, line_id, own, root, length and counts. Lines under a key meet by bands of length, so many
+    ``keys`` has key, line_id, own and root. Lines under a key meet by bands of length, so many
     lines around one common passage are not all held against each other.
     """
-    bands = F.array_distinct(F.array(*[F.floor((F.col("length") + moved) / (2 * edits)) for moved in (-edits, edits)]))
-    one = keys.where("own").withColumn("band", F.explode(bands)).alias("one")
-    other = keys.withColumn("band", F.floor(F.col("length") / (2 * edits))).alias("other")
+    one, other = keys.where("own").join(cuts, "line_id").alias("one"), keys.join(cuts.where("home"), "line_id").alias("other")
     apart = (F.col("one.root") != F.col("other.root")) & (
         (F.col("one.line_id") < F.col("other.line_id")) | ~F.col("other.own"))
-    return (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.band") == F.col("other.band")) & apart & _may_match(edits))
+    return (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.band") == F.col("other.band"))
+                     & apart & _may_match() & _match("one.line", "other.line", edits))
             .select(F.least("one.line_id", "other.line_id").alias("a"), F.greatest("one.line_id", "other.line_id").alias("b"))
             .distinct())
 
 
-def pairs_with_delegates(keys: DataFrame, edits: int) -> DataFrame:
+def pairs_with_delegates(keys: DataFrame, cuts: DataFrame, edits: int) -> DataFrame:
     """Pairs a, b of each line and up to DELEGATES others under each of its keys that may match.
 
     The delegates are those that share keys with most lines. In a group of edited copies they
@@ -138,9 +175,10 @@ def pairs_with_delegates(keys: DataFrame, edits: int) -> DataFrame:
     popularity = keys.groupBy("line_id").agg(F.sum("sharers").alias("popularity"))
     chosen = (keys.join(popularity, "line_id").groupBy("key", F.pmod("line_id", F.lit(DELEGATES)).alias("seat"))
               .agg(F.max(F.struct("popularity", "line_id"))["line_id"].alias("line_id")))
-    delegates = keys.join(chosen.select("key", "line_id"), ["key", "line_id"])
-    return (keys.alias("one").join(delegates.alias("other"), (F.col("one.key") == F.col("other.key")) & (
-                F.col("one.line_id") != F.col("other.line_id")) & _may_match(edits))
+    cuts = cuts.drop("line")
+    delegates = chosen.select("key", "line_id").join(cuts.where("home"), "line_id")
+    return (keys.join(cuts, "line_id").alias("one").join(delegates.alias("other"), (F.col("one.key") == F.col("other.key")) & (
+                F.col("one.band") == F.col("other.band")) & (F.col("one.line_id") != F.col("other.line_id")) & _may_match())
             .select(F.least("one.line_id", "other.line_id").alias("a"), F.greatest("one.line_id", "other.line_id").alias("b"))
             .distinct())
 
@@ -148,20 +186,15 @@ def pairs_with_delegates(keys: DataFrame, edits: int) -> DataFrame:
 def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """Links a, b between ids of different lines; they join the same lines as all pairs within the allowed edits do."""
     texts = stored(lines.select("line_id", "line").distinct(), "line-texts")
-    every = segment_keys(texts, edits, min_chars)
-    # One number per key: its lines, and above them how many own it.
-    shared = (every.groupBy("key").agg(F.sum(F.when(F.col("own"), F.lit((1 << 32) + 1)).otherwise(F.lit(1))).alias("sharers"))
-              .where(f"sharers > {1 << 32} and sharers % {1 << 32} > 1"))
-    keys = every.join(shared, "key").groupBy("key", "line_id").agg(
-        F.max("own").alias("own"), F.max(F.col("sharers") % (1 << 32)).alias("sharers"))
-    counted = with_counts(texts.withColumn("length", F.char_length("line"))).drop("line")
-    keys = stored(stored(keys, "line-keys").join(counted, "line_id"), "line-keys")
-    links = stored(confirmed(pairs_with_delegates(keys, edits), texts, edits), "line-links")
+    keys = stored(shared_keys(segment_keys(texts, edits, min_chars)), "line-keys")
+    texts = texts.join(keys.select("line_id").distinct(), "line_id", "left_semi")
+    cuts = stored(with_cuts(texts, edits), "line-cuts")
+    links = stored(confirmed(pairs_with_delegates(keys, cuts, edits), cuts.where("home"), edits), "line-links")
     rooted = (keys.join(connected_components(links), F.col("line_id") == F.col("node"), "left").drop("node")
               .withColumn("root", F.coalesce("root", "line_id")))
     mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    across = pairs_across(stored(rooted.join(mixed, "key", "left_semi"), "line-mixed"), edits)
-    return links.unionByName(stored(confirmed(across, texts, edits), "line-links"))
+    across = links_across(rooted.join(mixed, "key", "left_semi"), cuts, edits)
+    return links.unionByName(stored(across, "line-links"))
 
 
 def deduplicate_lines(documents: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS,

@@ -198,6 +198,22 @@ def test_numbered_notices_cost_few_comparisons(spark, monkeypatch):
     assert sum(compared) <= 0.05 * len(rows) * (len(rows) - 1) / 2
 
 
+def test_lines_with_words_added_in_different_places_cost_few_comparisons(spark, monkeypatch):
+    compared, confirmed = [], line_dedup.confirmed
+
+    def counted(pairs, texts, edits):
+        compared.append(pairs.count())
+        return confirmed(pairs, texts, edits)
+
+    monkeypatch.setattr(line_dedup, "confirmed", counted)
+    rng = random.Random(3)
+    line = prose(rng, 80)[:350]
+    texts = [line[:at] + "".join(rng.sample("bfgjkmpqvwxz", 4)) + line[at:] for at in range(10, 340, 6)]
+    found = line_dedup.deduplicate_lines(table(spark, [(i, x, None) for i, x in enumerate(texts)])).where("n_removed = 0")
+    assert found.count() == len(texts)
+    assert sum(compared) <= 0.1 * len(texts) * (len(texts) - 1) / 2
+
+
 def test_line_dedup_runs_on_its_own_result(spark):
     once = line_dedup.deduplicate_lines(table(spark, [(1, "a\nb", "x"), (2, None, "y")]).withColumn("_removed", F.lit(1))
                                         .withColumn("_doc_id", F.lit(2)))
