@@ -14,7 +14,7 @@ sets of up to 1,024 shingles have, never for a pair that reaches 80%.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -161,27 +161,33 @@ def pairs_across(rows: DataFrame, nearest: bool) -> DataFrame:
             .repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(compare, "a long, b long").distinct())
 
 
-def shingle_sets(documents: DataFrame, wanted: DataFrame, condense: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """doc_id and the condensed shingle set, as bytes, of the documents in ``wanted``."""
+def shingle_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and the shingle set, as bytes, of the documents in ``wanted``."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            sets = [condense(shingler.shingles(text)).tobytes() for text in utf8(batch.column(1))]
+            sets = [shingler.shingles(text).tobytes() for text in utf8(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
             .mapInArrow(gather, "doc_id long, shingles binary"))
 
 
-def fine_details(shingles: np.ndarray) -> np.ndarray:
-    """The fine signature and, behind it, the fingerprints, as bytes."""
-    return np.concatenate([fine_signature(shingles), fingerprints(shingles).view(np.uint8)])
+def fine_details(sets: DataFrame) -> DataFrame:
+    """doc_id and fine: the fine signature of each shingle set and, behind it, the fingerprints, as bytes."""
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(1)]
+            fine = [np.concatenate([fine_signature(x), fingerprints(x).view(np.uint8)]).tobytes() for x in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fine, pa.binary())], ["doc_id", "fine"])
+
+    return sets.mapInArrow(condense, "doc_id long, fine binary")
 
 
-def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets share at least 80% of their union."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,7 +198,6 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
                 keep.append(100 * both >= MIN_PERCENT * (len(one) + len(other) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = shingle_sets(documents, wanted, np.asarray)
     return (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
             .mapInArrow(compare, "a long, b long"))
 
@@ -210,7 +215,9 @@ def find_groups(documents: DataFrame) -> DataFrame:
                     F.first("signature").alias("signature")))
     classes = stored(classes, "classes")
     keys = stored(contested_keys(classes.select("doc_id", "n_shingles", "signature")), "contested")
-    links = stored(confirmed(popular_partners(keys), documents), "links")
+    # Texts move once; from here on only the sets of documents that share a key do.
+    sets = stored(shingle_sets(documents, keys.select("doc_id").distinct()), "shingle-sets")
+    links = stored(confirmed(popular_partners(keys), sets), "links")
     fine = None
     for nearest in (True, False):
         rooted = (keys.join(connected_components(links), F.col("doc_id") == F.col("node"), "left")
@@ -218,10 +225,9 @@ def find_groups(documents: DataFrame) -> DataFrame:
         mixed = stored(rooted.join(rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                                    .where("low != high"), "key", "left_semi"), "mixed")
         if fine is None:  # the second round needs no others
-            fine = stored(shingle_sets(documents, mixed.select("doc_id").distinct(), fine_details)
-                          .toDF("doc_id", "fine"), "fine")
+            fine = stored(fine_details(sets.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi")), "fine")
         across = stored(pairs_across(mixed.join(fine, "doc_id"), nearest), "pairs")
-        links = links.unionByName(stored(confirmed(across, documents), "links"))
+        links = links.unionByName(stored(confirmed(across, sets), "links"))
     roots = connected_components(links)
     component = (classes.select("digest", F.col("doc_id").alias("node")).join(roots, "node", "left")
                  .select("digest", F.coalesce("root", "node").alias("root")))

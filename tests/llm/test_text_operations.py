@@ -130,6 +130,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert kept.columns == ["doc_id", "text", "root"] and {row.doc_id for row in kept.collect()} == set(root.values())
 
 
+def test_near_duplicates_read_texts_once_for_their_shingle_sets(spark, monkeypatch):
+    reads, shingle_sets = [], near_duplicates.shingle_sets
+    monkeypatch.setattr(near_duplicates, "shingle_sets", lambda *given: reads.append(1) or shingle_sets(*given))
+    text = prose(random.Random(5), 100)
+    rows = [(1, text, None), (2, text + " more", None), (3, "some other words altogether", None)]
+    assert {row.doc_id: row.component_id for row in near_duplicates.find_groups(table(spark, rows)).collect()} == {1: 1, 2: 1, 3: 3}
+    assert len(reads) == 1
+
+
 def test_line_dedup_removes_later_and_slightly_edited_lines(spark):
     line = "The quick brown fox jumps over the lazy dog today"
     rows = [*ODD, (10, f"{line}\nshort\nunique words that nobody else has written down", None), (11, f"a\n{line}\nshort", "x"),
