@@ -5,8 +5,8 @@ text as for its words one after the other, so each distinct word is encoded once
 per task. Two ways to cut a text keep that exact:
 
 * ``spaces_dropped``: the tokenizer removes white space; cut at every space.
-* otherwise a space belongs to the word after it; cut before a single space that
-  stands between two other characters, and leave other white space uncut.
+* otherwise a space belongs to the word after it; cut at single spaces and single line
+  breaks that stand between two other characters, and leave other white space uncut.
 """
 
 from __future__ import annotations
@@ -14,15 +14,16 @@ from __future__ import annotations
 import os
 import re
 import sys
-from itertools import accumulate, chain
+from itertools import chain
+from string import punctuation
 from types import ModuleType
+from unicodedata import is_normalized
 
 import numpy as np
 
-_UNSAFE = re.compile(r" \s|\s ")
-_SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
-_FINAL = (",", ".")
-_MAX_WORDS = 1_000_000
+_SPACE_RUN = re.compile(r"\s\s")
+_SINGLE_SPACE = re.compile(r" (?<=\S )(?=\S)")
+_MAX_WORDS = 1_500_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -34,46 +35,76 @@ class WordEncoder:
     """Encodes texts to arrays of ids, as the tokenizer does with a whole text."""
 
     def __init__(self, vocabulary: str, spaces_dropped: bool) -> None:
-        """``vocabulary`` is the content of a tokenizers JSON file.
+        """``vocabulary`` is the content of a tokenizers JSON file, with byte-level tokens that keep a run of letters whole.
 
         ``spaces_dropped`` vocabularies are also taken to ignore the case of ASCII letters.
         """
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        # Lower-case letters alone need no normalizing, and many such words are encoded at once, each on a line.
+        self._lines = Tokenizer(self._tokenizer.model)
+        self._lines.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split("\n", "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self._line_end = self._lines.encode("\n", add_special_tokens=False).ids[0]
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._spaces_dropped = spaces_dropped
+        self._unspaced = "" if spaces_dropped else " "
         self._known: dict[str, bytes] = {}
 
     def words(self, text: str) -> list[str]:
+        """The words of a text, without the spaces between them.
+
+        Unless spaces are dropped, each stands for itself behind a space. One that begins
+        with a line break has no space before it, and neither has the first, which is marked by one.
+        """
         if self._spaces_dropped:
             return text.replace("\n", " ").split(" ")
-        if _UNSAFE.search(text):
-            return _SINGLE_SPACE.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
+        words = _SINGLE_SPACE.split(text) if _SPACE_RUN.search(text) else text.replace("\n", " \n").split(" ")
+        words[0] = self._unspaced + words[0]
+        return words
+
+    def _spelled(self, word: str) -> str:
+        """The part of a text that a word of ``words`` stands for."""
+        if self._spaces_dropped or word[:1] == "\n":
+            return word
+        return word[1:] if word[:1] == " " else " " + word
 
     def _stem(self, word: str) -> str:
-        """The word without a final comma or stop after a letter, which is a token of its own."""
-        if word[-1:] in _FINAL and word[-2:-1].isalpha():
-            word = word[:-1]
-        return word.lower() if self._spaces_dropped and word.isascii() else word
+        """The word without ASCII punctuation at its end that follows a letter, which is never merged with it."""
+        stem = word.rstrip(punctuation)
+        if len(stem) < len(word) and not stem[-1:].lower().isalpha():  # a small İ ends with a mark
+            stem = word
+        return stem.lower() if self._spaces_dropped and stem.isascii() else stem
 
     def _learn(self, new: list[str]) -> None:
-        known, stems = self._known, [self._stem(word) for word in new]
-        unknown = [stem for stem in set(stems).union(_FINAL) if stem not in known]
-        for at in range(0, len(unknown), 5_000):
-            part = unknown[at:at + 5_000]
-            coded = [x.ids for x in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            ids = np.fromiter(chain.from_iterable(coded), self.id_type).tobytes()
-            ends = [self.id_type.itemsize * end for end in accumulate(map(len, coded))]
-            known.update(zip(part, map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        known, stems = self._known, list(map(self._stem, new))
+        ends_of_words = {word: self._unspaced + word[len(stem):] for word, stem in zip(new, stems, strict=True)
+                         if len(stem) < len(word)}
+        letters, others = [], []
+        for stem in {*stems, *ends_of_words.values()}:
+            if stem not in known:
+                plain = stem.isalpha() and stem == stem.lower() and is_normalized("NFC", stem)
+                (letters if plain else others).append(stem)
+        width = self.id_type.itemsize
+        for at in range(0, len(letters), 5_000):
+            part = letters[at:at + 5_000]
+            lines = [word + "\n" for word in map(self._spelled, part)]
+            coded = self._lines.encode_batch_fast(["".join(lines[i:i + 100]) for i in range(0, len(lines), 100)],
+                                                  add_special_tokens=False)
+            found = np.fromiter(chain.from_iterable(x.ids for x in coded), self.id_type)
+            ids, ends = found.tobytes(), (width * np.flatnonzero(found == self._line_end)).tolist()
+            known.update(zip(part, map(ids.__getitem__, map(slice, [0, *(end + width for end in ends[:-1])], ends)), strict=True))
+        for at in range(0, len(others), 5_000):
+            part = others[at:at + 5_000]
+            coded = self._tokenizer.encode_batch_fast(list(map(self._spelled, part)), add_special_tokens=False)
+            known.update(zip(part, (np.array(x.ids, self.id_type).tobytes() for x in coded), strict=True))
         for word, stem in zip(new, stems, strict=True):
             if word not in known:
-                known[word] = known[stem] + known[word[-1]] if len(stem) < len(word) else known[stem]
+                known[word] = known[stem] + known[ends_of_words[word]] if word in ends_of_words else known[stem]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text. One that holds a special token is encoded whole, since such a token can span words."""

@@ -27,7 +27,7 @@ from subscriberlens.llm.common import stored
 from subscriberlens.llm.huffman import code_lengths, codebook, pack, unpack
 from subscriberlens.llm.packing_plan import plan
 from subscriberlens.llm.shingles import FINGERPRINT_SETS, fingerprints, most_shared
-from subscriberlens.llm.tokenization import read_vocabulary, tokenizer_file
+from subscriberlens.llm.tokenization import WordEncoder, read_vocabulary, tokenizer_file
 
 SCHEMA = "doc_id long, text string, root string"
 ODD = [(1, None, "a"), (2, "", "b"), (3, " \n\t", None), (4, "One", "a"), (5, "One", "a")]
@@ -86,6 +86,25 @@ def test_packing_places_every_piece_without_gaps(spark):
     assert found["sequence_id"].nunique() <= -(-found["length"].sum() // 64) * 1.05
 
 
+@pytest.mark.parametrize(("name", "spaces_dropped"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_words_are_encoded_like_the_whole_text(name, spaces_dropped):
+    tokenizers = pytest.importorskip("tokenizers")
+    vocabulary = read_vocabulary(tokenizer_file(name))
+    encoder, plain = WordEncoder(vocabulary, spaces_dropped), tokenizers.Tokenizer.from_str(vocabulary)
+    # Made up: pieces that meet in every order, so that each kind of white space stands beside each kind of word.
+    pieces = ["", " ", "\n", "\t", "\r\n", "\u00a0", "Word", "word", "ÉTÉ", "e\u0301", "ΟΔΟΣ", "don't", "it's.", "'s", "end!?", "1999,", "(a)", "x²;",
+              "--", "—,", "漢字.", "İ", "a\u0338", "<|endoftext|>"]
+    texts = [a + gap + b + c for a in pieces for b in pieces for c in ("", " ", "\n", "\n\nnext one") for gap in ("", " ", "\n", "  ")]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_a_word_is_learnt_once_whatever_stands_around_it():
+    encoder = WordEncoder(read_vocabulary(tokenizer_file("byte_bpe_50k.json")), False)
+    assert encoder.words("one two\nthree two") == [" one", "two", "\nthree", "two"]
+    assert {encoder._stem(word) for word in ("two", "two.", "two?!", 'two")')} == {"two"}
+
+
 def test_packing_plan_uses_each_piece_once():
     histogram = np.bincount(np.random.default_rng(3).integers(1, 101, 5000), minlength=101)
     rows = plan(histogram)
