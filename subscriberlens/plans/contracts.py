@@ -130,7 +130,8 @@ def first_contract_cohort(base: DataFrame, sequence: DataFrame, concurrent: Data
     id, the seats of those rows and the users behind them; contracts without
     seats drop, and repeated seats change nothing. ``next_actions`` is ``renewed`` when the account has a
     second-rank contract of any kind, else ``cancelled``. Reader counts are
-    sums of distinct values of the base row's counts.
+    sums of distinct values of the base row's counts, taken before users are
+    joined: contracts are few, and only their ids meet the many seats.
     """
     first = sequence.filter(F.col("rank_number") == 1).select("account_id", "contract_id").distinct()
     sole = (concurrent.filter((F.col("rank_number") == 1) & (F.col("sum_contracts") == 1))
@@ -142,10 +143,13 @@ def first_contract_cohort(base: DataFrame, sequence: DataFrame, concurrent: Data
          .join(sole, "account_id", "left_semi")
          .join(renewed, "account_id", "left")
          .withColumn("next_actions", F.coalesce("next_actions", F.lit("cancelled"))))
-    expanded = (b.join(subscriptions.select("contract_id", "subscription_key"), "contract_id")
-                .join(seats.select("subscription_key", "user_key"), "subscription_key")
-                .join(users.select("user_key", "user_id", "registered_ts"), "user_key"))
-    return expanded.groupBy(*COHORT_KEYS).agg(*[F.sum_distinct(c).alias(c) for c in READER_COLUMNS])
+    b = b.groupBy(*BASE_KEYS, "next_actions").agg(*[F.sum_distinct(c).alias(c) for c in READER_COLUMNS])
+    readers = (seats.select("subscription_key", "user_key")
+               .join(subscriptions.select("contract_id", "subscription_key")
+                     .join(b.select("contract_id"), "contract_id", "left_semi"), "subscription_key")
+               .join(users.select("user_key", "user_id", "registered_ts"), "user_key")
+               .select("contract_id", "user_id", "registered_ts").distinct())
+    return b.join(readers, "contract_id").select(*COHORT_KEYS, *READER_COLUMNS)
 
 
 def build_cohort(subscriptions: DataFrame, metrics: DataFrame, seats: DataFrame, users: DataFrame) -> DataFrame:

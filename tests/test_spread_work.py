@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from subscriberlens.plans import experiment
+from subscriberlens.plans import contracts, experiment
 from subscriberlens.sources.schemas import SCHEMAS
 from subscriberlens.streaming import readouts
 
@@ -56,3 +56,16 @@ def test_paywall_stream_keeps_each_visit_once_and_only_what_it_counts(spark, tmp
     assert set(kept.columns) == {"day", "visitor_id", "visit_id", "week", "_batch"}
     assert kept.count() == 2
     assert spark.read.parquet(f"{state}/orders").count() == 1
+
+
+def test_readers_of_contracts_are_told_apart_by_ids_alone(spark):
+    def table(columns):
+        return spark.createDataFrame([], ", ".join(f"{name} string" for name in columns))
+
+    base = table(contracts.BASE_KEYS).withColumns({name: F.lit(1).cast("long") for name in contracts.READER_COLUMNS})
+    sequence = table(["account_id", "contract_id"]).withColumn("rank_number", F.lit(1))
+    cohort = contracts.first_contract_cohort(
+        base, sequence, contracts.concurrent_contracts(base, sequence), table(["contract_id", "subscription_key"]),
+        table(["subscription_key", "user_key"]), table(["user_key", "user_id", "registered_ts"]))
+    steps = cohort._jdf.queryExecution().analyzed().toString().splitlines()
+    assert not [step for step in steps if "Aggregate [" in step and "user_id" in step and "account_name" in step]
