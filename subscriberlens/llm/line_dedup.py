@@ -5,8 +5,9 @@ length, one for every 20 characters, up to ``edits``. Such lines are found by a
 segment join: of edits + 1 segments of the shorter line, one is untouched in the other,
 with as many edits before it as there are segments before it. Segments are therefore
 cut at fixed distances from the nearer end of the line, and the other line is probed at the few places
-where they can have moved. Under each shared segment, lines are first compared with a few that
-share segments with most others; then all lines that are still not linked. Pairs whose
+where they can have moved. Most segments are shared by a few lines, which are all compared at once.
+Under the others, lines are first compared with a few that share segments with most others; then all
+lines that are still not linked. There, pairs whose
 lengths or letters differ too much are left out within the join, where letters are also
 compared before and behind several cuts: copies of one text that were edited in different
 places differ on both sides of a cut between them. An edit distance decides on the
@@ -29,6 +30,8 @@ EDITS, MIN_CHARS, CHARS_PER_EDIT = 4, 32, 20
 SHORT_LINE_DOCUMENTS = 10
 #: Parts of a line between the cuts at which letters are compared before an edit distance is taken.
 PARTS = 16
+#: Under a key with at most so many lines, each is compared with each.
+FEW_SHARERS = 8
 #: Lines under one key that all others are compared with first.
 DELEGATES = 8
 #: Lines from one of these lengths up to the next have segments of one size.
@@ -52,17 +55,10 @@ def _allowed(length: Column, edits: int) -> Column:
     return F.least(F.lit(edits), F.greatest(F.lit(1), F.floor(length / CHARS_PER_EDIT))).cast("int")
 
 
-def _segments(edits: int) -> Column:
-    """Hashes of the segments of ``line``, of ``size`` characters, at all places where they can have moved."""
-    found = []
-    for number in range(edits + 1):
-        from_end = number > edits // 2
-        start = F.char_length("line") - F.col("size") * (edits + 1 - number) if from_end else F.col("size") * number
-        room = edits - number if from_end else number
-        for moved in range(-room, room + 1):
-            piece = F.substring(F.col("line"), (start + 1 + moved).cast("int"), F.col("size"))
-            found.append(F.struct(F.xxhash64("low", F.lit(number), piece).alias("key"), F.lit(moved == 0).alias("unmoved")))
-    return F.array(*found)
+def _places(edits: int) -> Column:
+    """The numbers of the segments, each with the distances by which it can have moved."""
+    return F.array(*[F.struct(F.lit(number).alias("number"), F.lit(moved).alias("moved")) for number in range(edits + 1)
+                     for room in [edits - number if number > edits // 2 else number] for moved in range(-room, room + 1)])
 
 
 def segment_keys(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
@@ -75,17 +71,21 @@ def segment_keys(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     length, low, below = F.char_length("line"), F.lit(min_chars), F.lit(None).cast("int")
     for before, least in zip(lengths, lengths[1:]):
         low, below = F.when(length >= least, least).otherwise(low), F.when(length >= least, before).otherwise(below)
-    sized = (lines.select("line_id", "line", low.alias("_low"), below.alias("_below"))
-             .select("line_id", "line", F.explode(F.when(
-                 F.char_length("line") < F.col("_low") + _allowed(F.col("_below"), edits), F.array("_low", "_below"))
-                 .otherwise(F.array("_low"))).alias("low"), "_low")
+    sized = (lines.select("line_id", "line", length.alias("length"), low.alias("_low"), below.alias("_below"))
+             .select("line_id", "line", "length", "_low", F.explode(F.when(
+                 F.col("length") < F.col("_low") + _allowed(F.col("_below"), edits), F.array("_low", "_below"))
+                 .otherwise(F.array("_low"))).alias("low"))
              .withColumn("allowed", _allowed(F.col("low"), edits))
              .withColumn("size", F.floor(F.col("low") / (F.col("allowed") + 1)).cast("int")))
-    segments = F.when(F.col("allowed") == edits, _segments(edits))
+    places = F.when(F.col("allowed") == edits, _places(edits))
     for fewer in range(1, edits):
-        segments = segments.when(F.col("allowed") == fewer, _segments(fewer))
-    return (sized.select("line_id", (F.col("low") == F.col("_low")).alias("_own"), F.inline(segments))
-            .select("key", "line_id", (F.col("_own") & F.col("unmoved")).alias("own")))
+        places = places.when(F.col("allowed") == fewer, _places(fewer))
+    start = F.when(F.col("number") > F.floor(F.col("allowed") / 2), F.col("length") - F.col("size") * (
+        F.col("allowed") + 1 - F.col("number"))).otherwise(F.col("size") * F.col("number"))
+    segment = F.substring(F.col("line"), (start + 1 + F.col("moved")).cast("int"), F.col("size"))
+    return (sized.select("*", F.inline(places))
+            .select(F.xxhash64("low", "number", segment).alias("key"), "line_id",
+                    ((F.col("low") == F.col("_low")) & (F.col("moved") == 0)).alias("own")))
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
@@ -151,6 +151,17 @@ def confirmed(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
             .where(_match("line_a", "line_b", edits)).select("a", "b"))
 
 
+def pairs_of_few(keys: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """All pairs a < b of lines under one key whose lengths allow a match; for keys that few lines share."""
+    length = F.char_length("line")
+    sized = keys.join(texts.select("line_id", length.alias("length"), _allowed(length, edits).alias("allowed")), "line_id")
+    one, other = sized.alias("one"), sized.alias("other")
+    return (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.line_id") < F.col("other.line_id"))
+                     & (F.col("one.own") | F.col("other.own"))
+                     & (F.abs(F.col("one.length") - F.col("other.length")) <= F.least("one.allowed", "other.allowed")))
+            .select(F.col("one.line_id").alias("a"), F.col("other.line_id").alias("b")).distinct())
+
+
 def links_across(keys: DataFrame, cuts: DataFrame, edits: int) -> DataFrame:
     """Pairs a < b of lines under one key that belong to different roots and are within the allowed edits.
 
@@ -187,10 +198,12 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """Links a, b between ids of different lines; they join the same lines as all pairs within the allowed edits do."""
     texts = stored(lines.select("line_id", "line").distinct(), "line-texts")
     keys = stored(shared_keys(segment_keys(texts, edits, min_chars)), "line-keys")
-    texts = texts.join(keys.select("line_id").distinct(), "line_id", "left_semi")
-    cuts = stored(with_cuts(texts, edits), "line-cuts")
-    links = stored(confirmed(pairs_with_delegates(keys, cuts, edits), cuts.where("home"), edits), "line-links")
-    rooted = (keys.join(connected_components(links), F.col("line_id") == F.col("node"), "left").drop("node")
+    texts = stored(texts.join(keys.select("line_id").distinct(), "line_id", "left_semi"), "line-texts")
+    few, many = keys.where(F.col("sharers") <= FEW_SHARERS), keys.where(F.col("sharers") > FEW_SHARERS)
+    links = stored(confirmed(pairs_of_few(few, texts, edits), texts, edits), "line-links")
+    cuts = stored(with_cuts(texts.join(many.select("line_id").distinct(), "line_id", "left_semi"), edits), "line-cuts")
+    links = links.unionByName(stored(confirmed(pairs_with_delegates(many, cuts, edits), texts, edits), "line-links"))
+    rooted = (many.join(connected_components(links), F.col("line_id") == F.col("node"), "left").drop("node")
               .withColumn("root", F.coalesce("root", "line_id")))
     mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     across = links_across(rooted.join(mixed, "key", "left_semi"), cuts, edits)
@@ -208,8 +221,8 @@ def deduplicate_lines(documents: DataFrame, edits: int = EDITS, min_chars: int =
     """
     lines = text_lines(documents, min_chars)
     classes = connected_components(similar_lines(lines.where("long"), edits, min_chars)).select(F.col("node").alias("line_id"), "root")
-    placed = lines.select("doc_id", "at", "line_id", "long").join(classes, "line_id", "left").select(
-        "doc_id", "at", "line_id", "long", F.coalesce("root", "line_id").alias("root"))
+    placed = stored(lines.select("doc_id", "at", "line_id", "long").join(classes, "line_id", "left").select(
+        "doc_id", "at", "line_id", "long", F.coalesce("root", "line_id").alias("root")), "placed-lines")
     repeated = (placed.groupBy("root", "long", "doc_id").agg(F.min("at").alias("at"), F.count("*").alias("n"))
                 .groupBy("root", "long").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.sum("n").alias("n"),
                                              F.count("*").alias("documents"))

@@ -242,6 +242,16 @@ def test_lines_with_words_added_in_different_places_cost_few_comparisons(spark,
     assert sum(compared) <= 0.1 * len(texts) * (len(texts) - 1) / 2
 
 
+def test_lines_that_few_others_resemble_need_no_letter_counts(spark, monkeypatch):
+    counted, with_cuts = [], line_dedup.with_cuts
+    monkeypatch.setattr(line_dedup, "with_cuts", lambda lines, edits: counted.append(lines.count()) or with_cuts(lines, edits))
+    rng = random.Random(11)
+    lines = [prose(rng, 20) for _ in range(10)]
+    rows = [(i, line, None) for i, line in enumerate([*lines, *(f"{line}x" for line in lines)])]
+    found = line_dedup.deduplicate_lines(table(spark, rows)).where("n_removed = 0").collect()
+    assert {row.doc_id for row in found} == set(range(10)) and counted == [0]
+
+
 def test_line_dedup_runs_on_its_own_result(spark):
     once = line_dedup.deduplicate_lines(table(spark, [(1, "a\nb", "x"), (2, None, "y")]).withColumn("_removed", F.lit(1))
                                         .withColumn("_doc_id", F.lit(2)))
