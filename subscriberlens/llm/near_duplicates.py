@@ -157,7 +157,9 @@ def pairs_across(rows: DataFrame, nearest: bool) -> DataFrame:
         if waiting:
             yield pairs(pa.Table.from_batches(waiting))
 
-    return (rows.select("key", "doc_id", "n_shingles", "signature", "fine", "root")
+    # The closest one is found by signatures alone, so fingerprints need not move for it.
+    fine = F.substring("fine", 1, FINE_SIZE).alias("fine") if nearest else F.col("fine")
+    return (rows.select("key", "doc_id", "n_shingles", "signature", fine, "root")
             .repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(compare, "a long, b long").distinct())
 
 
